@@ -424,3 +424,157 @@ def dense_text_export(
     out = output_dir(spark, "dense_text_export", out_dir)
     write_lines(lines, f"{out}/lines")
     return lines
+
+
+# Reference SQL (DuckDB) for the deterministic jobs above.
+
+_NUM = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+DECODED_VECTORS_SQL = rf"""
+WITH t AS (
+  SELECT line_id, dataset, line,
+         string_split_regex(trim(line, ' '), ' +') AS toks,
+         CASE dataset WHEN 'gauss2' THEN 2 WHEN 'counts5' THEN 5 WHEN 'sparse300' THEN 300 END AS d
+  FROM vector_lines
+),
+p AS (
+  SELECT *, toks[2:] AS pairs,
+         list_transform(toks[2:], lambda x: TRY_CAST(split_part(x, ':', 1) AS INTEGER)) AS idx,
+         list_transform(toks[2:], lambda x: TRY_CAST(split_part(x, ':', 2) AS DOUBLE)) AS vals
+  FROM t
+)
+SELECT line_id, dataset, CAST(toks[1] AS DOUBLE) AS label,
+       list_transform(range(1, d + 1), lambda k: coalesce(vals[list_position(idx, k)], 0.0)) AS features
+FROM p
+WHERE d IS NOT NULL
+  AND regexp_full_match(toks[1], '{_NUM}')
+  AND coalesce(list_bool_and(list_transform(pairs, lambda x: regexp_full_match(x, '[0-9]+:{_NUM}'))), true)
+  AND coalesce(list_bool_and(list_transform(idx, lambda i: i IS NOT NULL AND i BETWEEN 1 AND d)), true)
+  AND idx = list_sort(list_distinct(idx))
+"""
+
+_V = f"({DECODED_VECTORS_SQL})"
+_CLASSED = f"(SELECT *, (CAST(TRUNC(label) AS BIGINT) = 1)::INT AS class FROM {_V})"
+_LONG = f"""(
+  SELECT line_id, dataset, label, class, (f - 1)::INT AS feature, features[f] AS value
+  FROM {_CLASSED}, LATERAL (SELECT unnest(range(1, len(features) + 1)) AS f)
+)"""
+
+FEATURE_UNPIVOT_SQL = f"SELECT line_id, dataset, feature, value, label FROM {_LONG}"
+
+CLASS_SPLIT_SQL = f"""
+SELECT line_id, dataset, CASE WHEN class = 1 THEN 'positive' ELSE 'negative' END AS side
+FROM {_CLASSED}
+"""
+
+FEATURE_SCREENING_SQL = f"""
+WITH r AS (
+  SELECT dataset, feature, class = 1 AS pos,
+         rank() OVER (PARTITION BY dataset, feature ORDER BY value)
+         + (count(*) OVER (PARTITION BY dataset, feature, value) - 1) / 2.0 AS midrank
+  FROM {_LONG}
+),
+s AS (
+  SELECT dataset, feature, count(*) FILTER (WHERE pos) AS n_pos,
+         count(*) FILTER (WHERE NOT pos) AS n_neg,
+         sum(CASE WHEN pos THEN midrank ELSE 0 END) AS rs
+  FROM r GROUP BY dataset, feature
+)
+SELECT dataset, feature, n_pos::BIGINT AS n_pos, n_neg::BIGINT AS n_neg,
+       CASE WHEN n_pos > 0 AND n_neg > 0
+            THEN (rs - n_pos * (n_pos + 1) / 2.0) / (n_pos::DOUBLE * n_neg) END AS u,
+       CASE WHEN n_pos > 0 AND n_neg > 0
+            THEN (rs - n_pos * (n_pos + 1) / 2.0) / (n_pos::DOUBLE * n_neg) NOT BETWEEN 0.05 AND 0.95 END
+         AS relevant
+FROM s
+"""
+
+FEATURE_RANKING_SQL = f"""
+SELECT dataset, rank::INT AS rank, feature, u, strength FROM (
+  SELECT dataset, feature, u, greatest(u, 1 - u) AS strength,
+         row_number() OVER (PARTITION BY dataset ORDER BY greatest(u, 1 - u) DESC, feature) AS rank
+  FROM ({FEATURE_SCREENING_SQL}) WHERE u IS NOT NULL
+) WHERE rank <= 10
+"""
+
+RELEVANCE_RANGE_SQL = f"""
+SELECT dataset, count(*)::BIGINT AS n_features, min(u) AS u_min, max(u) AS u_max
+FROM ({FEATURE_SCREENING_SQL}) WHERE u IS NOT NULL GROUP BY dataset
+"""
+
+RELEVANT_FEATURES_SQL = f"""
+SELECT dataset, feature, u FROM ({FEATURE_SCREENING_SQL}) WHERE u < 0.05 OR u > 0.95
+"""
+
+COLUMN_STATS_SQL = f"""
+SELECT dataset, feature, count(*)::BIGINT AS n, avg(value) AS mean, var_samp(value) AS variance,
+       min(value) AS min, max(value) AS max
+FROM {_LONG} GROUP BY dataset, feature
+"""
+
+CLASS_PRIORS_SQL = f"""
+SELECT dataset, class, count(*)::BIGINT AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY dataset) AS share
+FROM {_CLASSED} GROUP BY dataset, class
+"""
+
+CLASS_MEANS_SQL = f"""
+SELECT dataset, class, feature, avg(value) AS mean FROM {_LONG} GROUP BY dataset, class, feature
+"""
+
+
+LINEAR_PREDICT_SQL = f"""
+SELECT line_id, margin, 1 / (1 + exp(-margin)) AS probability,
+       (1 / (1 + exp(-margin)) > 0.5)::INT AS logistic_class, (margin > 0)::INT AS svm_class
+FROM (SELECT line_id, features[1] * 1.0 + features[2] * -0.5 AS margin
+      FROM {_V} WHERE dataset = 'gauss2')
+"""
+
+LOSS_GRID_SQL = f"""
+WITH g AS (
+  SELECT i::INT AS i, j::INT AS j, -10 + 20 * i / 29.0 AS w1, -10 + 20 * j / 29.0 AS w2
+  FROM range(30) a(i), range(30) b(j)
+),
+r AS (SELECT features[1] AS x1, features[2] AS x2, label AS y FROM {_V}
+      WHERE dataset = 'gauss2' AND label IN (0.0, 1.0))
+SELECT i, j, w1, w2,
+       sum(greatest(w1 * x1 + w2 * x2, 0) - y * (w1 * x1 + w2 * x2)
+           + ln(1 + exp(-abs(w1 * x1 + w2 * x2)))) AS loss
+FROM g, r GROUP BY i, j, w1, w2
+"""
+
+FOLD_ASSIGN_SQL = f"""
+SELECT line_id, dataset,
+       ((row_number() OVER (PARTITION BY dataset ORDER BY line_id) - 1) % 10)::INT AS fold
+FROM {_V}
+"""
+
+
+def _mix_sql(x: str) -> str:
+    y = f"((({x}) * 1103515245 + 12345) % 2147483648)"
+    return f"xor({y}, {y} >> 16)"
+
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT line_id, dataset,
+       CASE WHEN ({_mix_sql(_mix_sql(_mix_sql("xor(((line_id % 2147483648) + 2147483648) % 2147483648, 1)")))})
+                 / 2147483648.0 < 0.5 THEN 'train' ELSE 'test' END AS side
+FROM {_V}
+"""
+
+REFERENCE_SQL = {
+    "vector_libsvm_read": DECODED_VECTORS_SQL,
+    "vector_feature_unpivot": FEATURE_UNPIVOT_SQL,
+    "vector_class_split": CLASS_SPLIT_SQL,
+    "vector_feature_screening": FEATURE_SCREENING_SQL,
+    "vector_feature_ranking": FEATURE_RANKING_SQL,
+    "vector_relevance_range": RELEVANCE_RANGE_SQL,
+    "vector_relevant_features": RELEVANT_FEATURES_SQL,
+    "vector_column_stats": COLUMN_STATS_SQL,
+    "vector_class_priors": CLASS_PRIORS_SQL,
+    "vector_class_means": CLASS_MEANS_SQL,
+    "vector_linear_predict": LINEAR_PREDICT_SQL,
+    "logistic_loss_grid": LOSS_GRID_SQL,
+    "vector_fold_assign": FOLD_ASSIGN_SQL,
+    "vector_train_test_split": TRAIN_TEST_SPLIT_SQL,
+}
