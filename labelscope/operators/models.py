@@ -290,3 +290,90 @@ def predict_mlp(model, df: DataFrame, features: str = "features") -> DataFrame:
     return scored.withColumn("prediction", F.col("prediction").cast("int")).drop(
         "_v", "rawPrediction", "probability"
     )
+
+
+def fit_logistic_sparse(
+    df: DataFrame,
+    width: int,
+    by: Sequence[str] = (),
+    indices: str = "indices",
+    label: str = "label",
+    max_iter: int = 50,
+    tol: float = 1e-10,
+) -> dict[tuple, np.ndarray]:
+    """Unpenalised logistic regression without intercept on sparse 0/1 vectors.
+
+    ``indices`` holds each row's active 0-based positions. Newton's method as
+    in :func:`fit_logistic`, but the gradient and Hessian are built from the
+    active positions and their pairs, so a pass costs in proportion to the
+    stored entries; the d x d matrix of each group is the only thing
+    collected. Returns weights per group key.
+    """
+    keyed, keys = _keyed(df, by)
+    data = keyed.select(*keys, F.col(indices).alias("_i"), F.col(label).cast("double").alias("_y")).persist()
+    try:
+        groups = _group_keys(data, keys)
+        weights = {k: np.zeros(width) for k in groups}
+        prev = {k: (None, -math.inf) for k in groups}
+        step = {k: None for k in groups}
+        active = set(groups)
+        z = F.aggregate("_i", F.lit(0.0), lambda acc, i: acc + F.element_at("_w", i + 1))
+        p = sigmoid(z)
+        s = p * (1.0 - p)
+        ll = F.col("_y") * z - (F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z))))
+
+        def entry(i, j, v):
+            return F.struct(i.cast("int").alias("i"), j.cast("int").alias("j"), v.alias("v"))
+
+        entries = F.concat(
+            F.array(entry(F.lit(-1), F.lit(-1), ll)),
+            F.transform("_i", lambda a: entry(a, F.lit(-1), F.col("_y") - p)),
+            F.flatten(
+                F.transform(
+                    "_i",
+                    lambda a: F.transform(F.filter("_i", lambda b: b >= a), lambda b: entry(a, b, s)),
+                )
+            ),
+        )
+        for _ in range(max_iter):
+            if not active:
+                break
+            wt = _weights_table(data, keys, {k: weights[k] for k in active})
+            sums = (
+                data.join(F.broadcast(wt), keys)
+                .select(*keys, F.explode(entries).alias("_e"))
+                .groupBy(*keys, "_e.i", "_e.j")
+                .agg(F.sum("_e.v").alias("v"))
+                .collect()
+            )
+            stats: dict[tuple, dict] = {}
+            for r in sums:
+                key = tuple(r[c] for c in keys)
+                e = stats.setdefault(key, {"ll": 0.0, "g": np.zeros(width), "h": np.zeros((width, width))})
+                if r["i"] < 0:
+                    e["ll"] = r["v"]
+                elif r["j"] < 0:
+                    e["g"][r["i"]] = r["v"]
+                else:
+                    e["h"][r["i"], r["j"]] = e["h"][r["j"], r["i"]] = r["v"]
+            for key, e in stats.items():
+                if key not in active:
+                    continue
+                prev_w, prev_ll = prev[key]
+                if prev_w is not None and e["ll"] < prev_ll - 1e-12 * abs(prev_ll):
+                    step[key] = step[key] / 2.0
+                    weights[key] = prev_w + step[key]
+                    if np.max(np.abs(step[key])) < 1e-12:
+                        weights[key] = prev_w
+                        active.discard(key)
+                    continue
+                delta = np.linalg.lstsq(e["h"], e["g"], rcond=None)[0]
+                if float(e["g"] @ delta) / 2.0 <= tol * max(1.0, abs(e["ll"])):
+                    active.discard(key)
+                    continue
+                prev[key] = (weights[key].copy(), e["ll"])
+                step[key] = delta
+                weights[key] = weights[key] + delta
+        return {(k if by else ()): w for k, w in weights.items()}
+    finally:
+        data.unpersist()

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelscope.operators.prefix import running_totals
@@ -148,3 +148,57 @@ def midranks(
         name, F.lit(None).cast("double")
     )
     return ranked_rows.unionByName(unranked)
+
+
+def binary_u(a_pos: Column, a_neg: Column, n_pos: Column, n_neg: Column) -> Column:
+    """U of a 0/1 feature held by ``a_pos`` of ``n_pos`` positives and ``a_neg`` of ``n_neg`` negatives.
+
+    Pairs where the positive has the 1 and the negative the 0 count fully,
+    ties (both 1 or both 0) count half. Null when a class is empty; a feature
+    nobody holds gives 0.5.
+    """
+    a1, a0, n1, n0 = (c.cast("double") for c in (a_pos, a_neg, n_pos, n_neg))
+    wins = a1 * (n0 - a0)
+    ties = a1 * a0 + (n1 - a1) * (n0 - a0)
+    return F.when((n1 > 0) & (n0 > 0), (wins + ties * 0.5) / (n1 * n0))
+
+
+def one_vs_rest_u(
+    df: DataFrame, value: str, cls: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """U of ``value`` for every class present against all other rows, per ``by``.
+
+    With p_c(v) the class's rows at value v and t(v) all rows at v, the
+    negatives below v are T(<v) - P_c(<v). Both running totals come from
+    per-value counts, so the cost follows the distinct (class, value) pairs
+    rather than classes x rows. Returns ``by``, ``cls``, ``n_pos``, ``n_neg``,
+    ``u`` (null when the rest is empty).
+    """
+    by = list(by)
+    rows = df.filter(usable(value))
+    per_class = rows.groupBy(*by, cls, value).agg(F.count(F.lit(1)).alias("_pc"))
+    per_value = rows.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_t"))
+    class_below = running_totals(per_class, value, {"_pb": "_pc"}, by=[*by, cls])
+    all_below = running_totals(per_value, value, {"_tb": "_t"}, by=by)
+    joined = class_below.join(all_below, [*by, value])
+    n_class = F.col("_pc").cast("decimal(38,0)")
+    q_at = (F.col("_t") - F.col("_pc")).cast("decimal(38,0)")
+    b = (F.col("_tb") - F.col("_pb")).cast("decimal(38,0)")
+    sums = joined.groupBy(*by, cls).agg(
+        F.sum("_pc").cast("long").alias("n_pos"), F.sum(n_class * (b * 2 + q_at)).alias("_s")
+    )
+    if by:
+        keyed = sums.join(rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")), by)
+    else:
+        keyed = sums.withColumn("_n", F.sum("n_pos").over(Window.partitionBy()))
+    n_neg = (F.col("_n") - F.col("n_pos")).cast("long")
+    return keyed.select(
+        *by,
+        cls,
+        "n_pos",
+        n_neg.alias("n_neg"),
+        F.when(
+            (F.col("n_pos") > 0) & (n_neg > 0),
+            F.col("_s").cast("double") / (F.col("n_pos").cast("double") * n_neg.cast("double") * 2.0),
+        ).alias("u"),
+    )
