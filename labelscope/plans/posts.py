@@ -33,7 +33,7 @@ from labelscope.operators.ranks import rank_auc
 from labelscope.operators.roc import roc_auc
 from labelscope.operators.stats import standardize
 from labelscope.operators.validation import keyed_split
-from labelscope.session import output_dir
+from labelscope.session import output_dir, shared_dir
 from labelscope.sources.libsvm import libsvm_dense_line
 from labelscope.sources.sinks import write_lines, write_table
 from labelscope.sources.tables import read_table
@@ -131,7 +131,16 @@ def feature_rows(kept: DataFrame) -> DataFrame:
 
 
 def features_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_rows(kept_posts(posts(spark, data_dir))).select(*FEATURE_COLUMNS)
+    """The feature table, materialised once in the shared checkpoint folder.
+
+    Screening and model jobs read it several times (per feature, per
+    iteration); the checkpoint cuts the lineage so the raw posts are parsed,
+    validated and joined to owner counts only once, and a lost executor
+    recomputes from the stored table instead of the raw export.
+    """
+    shared_dir(spark)
+    features = feature_rows(kept_posts(posts(spark, data_dir))).select(*FEATURE_COLUMNS)
+    return features.checkpoint(eager=True)
 
 
 def posts_malformed_split(
