@@ -8,12 +8,11 @@ code, and longitude and latitude as given.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from labelscope.functions.cyclic import cyclic_cos, cyclic_cos_sql, cyclic_sin, cyclic_sin_sql
 from labelscope.operators.ranks import one_vs_rest_u
 from labelscope.session import output_dir
 from labelscope.sources.libsvm import libsvm_dense_line
@@ -79,12 +78,15 @@ def seconds_of_day(c: str = "occurred_at") -> Column:
     return F.when(F.col(c).rlike(EXACT_TIME) & valid.isNotNull(), part(4) * 3600 + part(5) * 60 + part(6))
 
 
-def day_angle(seconds: Column) -> Column:
-    return (seconds - NOON_SECONDS) * (2.0 * math.pi / DAY_SECONDS)
+def day_sin_cos(seconds: Column) -> tuple[Column, Column]:
+    """Time of day on the unit circle with noon at angle 0."""
+    t = seconds - NOON_SECONDS
+    return cyclic_sin(t, DAY_SECONDS), cyclic_cos(t, DAY_SECONDS)
 
 
-def week_angle(day: Column) -> Column:
-    return day * (2.0 * math.pi / 7.0)
+def week_sin_cos(day: Column) -> tuple[Column, Column]:
+    """Weekday number on the unit circle with Sunday (0) at angle 0."""
+    return cyclic_sin(day, 7), cyclic_cos(day, 7)
 
 
 def encoded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,18 +125,17 @@ def incident_code_encode(
 
 def incident_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time of day on the unit circle, noon at angle 0."""
-    a = day_angle(seconds_of_day())
+    day_sin, day_cos = day_sin_cos(seconds_of_day())
     return incidents(spark, data_dir).select(
-        "incident_id", F.sin(a).alias("day_sin"), F.cos(a).alias("day_cos")
+        "incident_id", day_sin.alias("day_sin"), day_cos.alias("day_cos")
     )
 
 
 def incident_day_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded weekday on the unit circle, Sunday at angle 0."""
-    d = encode(code_lookup(spark, data_dir, "weekday"), "weekday")
-    a = week_angle(d)
+    week_sin, week_cos = week_sin_cos(encode(code_lookup(spark, data_dir, "weekday"), "weekday"))
     return incidents(spark, data_dir).select(
-        "incident_id", F.sin(a).alias("week_sin"), F.cos(a).alias("week_cos")
+        "incident_id", week_sin.alias("week_sin"), week_cos.alias("week_cos")
     )
 
 
@@ -152,10 +153,10 @@ def labelled_incidents(enc: DataFrame) -> DataFrame:
     reason = None
     for name, cond in REJECT_CHECKS:
         reason = F.when(F.expr(cond), name) if reason is None else reason.when(F.expr(cond), name)
-    day = day_angle(F.col("seconds"))
-    week = week_angle(F.col("weekday_id"))
+    day_sin, day_cos = day_sin_cos(F.col("seconds"))
+    week_sin, week_cos = week_sin_cos(F.col("weekday_id"))
     features = F.array(
-        F.sin(day), F.cos(day), F.sin(week), F.cos(week),
+        day_sin, day_cos, week_sin, week_cos,
         F.col("district_id").cast("double"), F.col("longitude"), F.col("latitude"),
     )
     return enc.withColumn("reason", reason).withColumn(
@@ -227,3 +228,85 @@ def read_incidents_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+
+
+# Reference SQL (DuckDB) for the deterministic incident jobs above.
+
+_CODES_SQL = """(
+  SELECT i.*, c.code_id AS category_id, w.code_id AS weekday_id, d.code_id AS district_id,
+    CASE WHEN regexp_full_match(occurred_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+              AND try_strptime(occurred_at, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+         THEN hour(strptime(occurred_at, '%Y-%m-%d %H:%M:%S')) * 3600
+              + minute(strptime(occurred_at, '%Y-%m-%d %H:%M:%S')) * 60
+              + second(strptime(occurred_at, '%Y-%m-%d %H:%M:%S')) END AS seconds
+  FROM incidents i
+  LEFT JOIN (SELECT DISTINCT code, code_id FROM code_lists WHERE list_name = 'category') c ON c.code = i.category
+  LEFT JOIN (SELECT DISTINCT code, code_id FROM code_lists WHERE list_name = 'weekday') w ON w.code = i.weekday
+  LEFT JOIN (SELECT DISTINCT code, code_id FROM code_lists WHERE list_name = 'district') d ON d.code = i.district
+)"""
+
+_DAY_SIN = cyclic_sin_sql("seconds - 43200", DAY_SECONDS)
+_DAY_COS = cyclic_cos_sql("seconds - 43200", DAY_SECONDS)
+_WEEK_SIN = cyclic_sin_sql("weekday_id", 7)
+_WEEK_COS = cyclic_cos_sql("weekday_id", 7)
+
+CODE_ENCODE_SQL = f"""
+SELECT incident_id, category_id::INTEGER AS category_id, weekday_id::INTEGER AS weekday_id,
+       district_id::INTEGER AS district_id
+FROM {_CODES_SQL}
+"""
+
+TIME_OF_DAY_SQL = f"SELECT incident_id, {_DAY_SIN} AS day_sin, {_DAY_COS} AS day_cos FROM {_CODES_SQL}"
+
+DAY_OF_WEEK_SQL = f"SELECT incident_id, {_WEEK_SIN} AS week_sin, {_WEEK_COS} AS week_cos FROM {_CODES_SQL}"
+
+_VECTORS_SQL = f"""(
+  SELECT incident_id, category_id::DOUBLE AS label,
+         [{_DAY_SIN}, {_DAY_COS}, {_WEEK_SIN}, {_WEEK_COS}, district_id::DOUBLE,
+          longitude, latitude] AS features
+  FROM {_CODES_SQL}
+  WHERE category_id IS NOT NULL AND seconds IS NOT NULL AND weekday_id IS NOT NULL
+    AND district_id IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT NULL
+)"""
+
+LIBSVM_CONVERT_SQL = f"SELECT * FROM {_VECTORS_SQL}"
+
+CATEGORY_PRIORS_SQL = f"""
+SELECT v.label, c.code AS category, count(*)::BIGINT AS n,
+       count(*) / sum(count(*)) OVER () AS share
+FROM {_VECTORS_SQL} v
+LEFT JOIN (SELECT DISTINCT code, code_id FROM code_lists WHERE list_name = 'category') c
+  ON c.code_id = v.label
+GROUP BY v.label, c.code
+"""
+
+CATEGORY_SCREENING_SQL = f"""
+WITH l AS (
+  SELECT label::INTEGER AS category_id, (f - 1)::INTEGER AS feature, features[f] AS value
+  FROM {_VECTORS_SQL}, LATERAL (SELECT unnest(range(1, 8)) AS f)
+),
+r AS (
+  SELECT category_id, feature,
+         rank() OVER (PARTITION BY feature ORDER BY value)
+         + (count(*) OVER (PARTITION BY feature, value) - 1) / 2.0 AS midrank,
+         count(*) OVER (PARTITION BY feature) AS n_all
+  FROM l
+),
+s AS (
+  SELECT category_id, feature, count(*) AS n_pos, any_value(n_all) - count(*) AS n_neg,
+         sum(midrank) AS rs
+  FROM r GROUP BY category_id, feature
+)
+SELECT category_id, feature, n_pos::BIGINT AS n_pos, n_neg::BIGINT AS n_neg,
+       CASE WHEN n_neg > 0 THEN (rs - n_pos * (n_pos + 1) / 2.0) / (n_pos::DOUBLE * n_neg) END AS u
+FROM s
+"""
+
+REFERENCE_SQL = {
+    "incident_code_encode": CODE_ENCODE_SQL,
+    "incident_time_of_day": TIME_OF_DAY_SQL,
+    "incident_day_of_week": DAY_OF_WEEK_SQL,
+    "incidents_libsvm_convert": LIBSVM_CONVERT_SQL,
+    "incident_category_priors": CATEGORY_PRIORS_SQL,
+    "incident_category_screening": CATEGORY_SCREENING_SQL,
+}

@@ -599,3 +599,178 @@ def apply_post_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id
     )
     updated = attach_key_totals(rows, counts, ["owner_id"], "n_posts").select(*INCREMENTAL_COLUMNS)
     return commit(spark, table, updated, version + 1, {"batches": sorted(done | {batch_id})})
+
+
+# Reference SQL (DuckDB) for the deterministic post jobs above.
+
+def _date_sql(col: str) -> str:
+    us = r"[0-9]{2}/[0-9]{2}/[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+    iso = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    return (
+        f"CASE WHEN regexp_full_match({col}, '{us}') THEN try_strptime({col}, '%m/%d/%Y %H:%M:%S') "
+        f"WHEN regexp_full_match({col}, '{iso}') THEN try_strptime({col}, '%Y-%m-%d') END"
+    )
+
+
+def _raw_length_sql(col: str) -> str:
+    stripped = f"regexp_replace({col}, '[\\r\\n]', '', 'g')"
+    utf16 = (
+        f"(length({stripped}) + "
+        f"length(regexp_replace({stripped}, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')))"
+    )
+    quotes = f"(length({col}) - length(replace({col}, '\"', '')))"
+    enclosing = f"(CASE WHEN regexp_matches({col}, '[,\"\\r\\n]') THEN 2 ELSE 0 END)"
+    return f"({utf16} + {quotes} + {enclosing})::INTEGER"
+
+
+_PARSED_SQL = f"""(
+  SELECT *, {_date_sql('created_at')} AS created_ts,
+         {_date_sql('owner_created_at')} AS owner_created_ts,
+         {_date_sql('closed_at')} AS closed_ts
+  FROM posts
+)"""
+
+_CHECKED_SQL = f"""(
+  SELECT *, CASE WHEN post_id IS NULL THEN 'missing_post_id'
+                 WHEN owner_id IS NULL THEN 'missing_owner_id'
+                 WHEN created_ts IS NULL THEN 'bad_created_at'
+                 WHEN owner_created_ts IS NULL THEN 'bad_owner_created_at'
+                 WHEN closed_at IS NOT NULL AND closed_ts IS NULL THEN 'bad_closed_at' END AS reason
+  FROM {_PARSED_SQL}
+)"""
+
+_KEPT_SQL = f"(SELECT * FROM {_CHECKED_SQL} WHERE reason IS NULL)"
+
+_FEATURES_SQL = f"""(
+  SELECT post_id,
+    (epoch_ms(created_ts) - epoch_ms(owner_created_ts)) / 86400000.0 AS owner_age_days,
+    coalesce(reputation, 0)::INTEGER AS reputation,
+    coalesce(answer_count, 0)::INTEGER AS answer_count,
+    (sum(CASE WHEN status = 'open' THEN 0 ELSE 1 END) OVER (PARTITION BY owner_id))::INTEGER AS closed_count,
+    {_raw_length_sql('body')} AS body_length,
+    nullif(tag1, '') AS tag1, nullif(tag2, '') AS tag2, nullif(tag3, '') AS tag3,
+    nullif(tag4, '') AS tag4, nullif(tag5, '') AS tag5,
+    (CASE WHEN status = 'open' THEN 0 ELSE 1 END)::INTEGER AS label,
+    owner_id, created_ts, closed_ts
+  FROM {_KEPT_SQL}
+)"""
+
+MALFORMED_SPLIT_SQL = f"SELECT post_id, reason IS NULL AS ok, reason FROM {_CHECKED_SQL}"
+
+DATES_NORMALIZE_SQL = f"SELECT post_id, created_ts, owner_created_ts, closed_ts FROM {_PARSED_SQL}"
+
+BODY_LENGTH_SQL = f"""
+SELECT post_id, '' AS title, {_raw_length_sql('body')} AS raw_length,
+       length(body)::INTEGER AS decoded_length
+FROM posts
+"""
+
+OWNER_AGE_SQL = f"""
+SELECT post_id, (epoch_ms(created_ts) - epoch_ms(owner_created_ts)) / 86400000.0 AS owner_age_days
+FROM {_PARSED_SQL}
+"""
+
+STATUS_LABEL_SQL = "SELECT post_id, (CASE WHEN status = 'open' THEN 0 ELSE 1 END)::INTEGER AS label FROM posts"
+
+FEATURE_BUILD_SQL = f"""
+SELECT post_id, owner_age_days, reputation, answer_count, closed_count, body_length,
+       tag1, tag2, tag3, tag4, tag5, label
+FROM {_FEATURES_SQL}
+"""
+
+OWNER_CLOSED_COUNTS_SQL = f"""
+SELECT owner_id, count(*)::BIGINT AS n_posts,
+       sum(CASE WHEN status = 'open' THEN 0 ELSE 1 END)::BIGINT AS closed_count
+FROM {_KEPT_SQL} GROUP BY owner_id
+"""
+
+_PRIOR_SQL = f"""(
+  SELECT f.*, (SELECT count(*) FROM {_KEPT_SQL} k
+               WHERE k.owner_id = f.owner_id AND k.closed_ts < f.created_ts)::BIGINT AS prior_closed_count
+  FROM {_FEATURES_SQL} f
+)"""
+
+PRIOR_CLOSED_COUNTS_SQL = f"SELECT post_id, owner_id, prior_closed_count FROM {_PRIOR_SQL}"
+
+_TAGS_SQL = f"""(
+  SELECT *, list_filter([tag1, tag2, tag3, tag4, tag5], lambda t: t IS NOT NULL AND t <> '') AS tags
+  FROM {_KEPT_SQL}
+)"""
+
+TAG_VOCABULARY_SQL = f"""
+SELECT tag, (row_number() OVER (ORDER BY tag) - 1)::INTEGER AS tag_id
+FROM (SELECT DISTINCT unnest(tags) AS tag FROM {_TAGS_SQL})
+"""
+
+TAG_COUNTS_SQL = f"""
+SELECT tag, sum(n)::BIGINT AS n, count(*)::BIGINT AS n_posts
+FROM (
+  SELECT t AS tag, len(list_filter(tags, lambda x: x = t)) AS n
+  FROM (SELECT tags, unnest(list_distinct(tags)) AS t FROM {_TAGS_SQL})
+) GROUP BY tag
+"""
+
+TAG_MULTI_HOT_SQL = f"""
+WITH v AS ({TAG_VOCABULARY_SQL}),
+m AS (SELECT map(list(tag), list(tag_id)) AS ids, count(*)::INTEGER AS width FROM v)
+SELECT post_id, m.width AS width,
+       list_sort(list_distinct(list_transform(tags, lambda t: m.ids[t]))) AS indices
+FROM {_TAGS_SQL}, m
+"""
+
+
+def _screening_sql(source: str, columns: list[str]) -> str:
+    unpivot = " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, {c}::DOUBLE AS value, label = 1 AS pos FROM {source}" for c in columns
+    )
+    return f"""
+WITH l AS ({unpivot}),
+r AS (
+  SELECT feature, pos,
+         rank() OVER (PARTITION BY feature ORDER BY value)
+         + (count(*) OVER (PARTITION BY feature, value) - 1) / 2.0 AS midrank
+  FROM l
+),
+s AS (
+  SELECT feature, count(*) FILTER (WHERE pos) AS n_pos, count(*) FILTER (WHERE NOT pos) AS n_neg,
+         sum(CASE WHEN pos THEN midrank ELSE 0 END) AS rs
+  FROM r GROUP BY feature
+),
+u AS (
+  SELECT feature, n_pos::BIGINT AS n_pos, n_neg::BIGINT AS n_neg,
+         CASE WHEN n_pos > 0 AND n_neg > 0
+              THEN (rs - n_pos * (n_pos + 1) / 2.0) / (n_pos::DOUBLE * n_neg) END AS u
+  FROM s
+)
+SELECT feature, n_pos, n_neg, u, greatest(u, 1 - u) AS strength,
+       (row_number() OVER (ORDER BY greatest(u, 1 - u) DESC NULLS LAST, feature))::INTEGER AS rank
+FROM u
+"""
+
+
+FEATURE_SCREENING_SQL = _screening_sql(_FEATURES_SQL, NUMERIC_FEATURES)
+LEAKFREE_SCREENING_SQL = _screening_sql(_PRIOR_SQL, LEAKFREE_FEATURES)
+
+LIBSVM_EXPORT_SQL = f"""
+SELECT label::DOUBLE AS label,
+       [owner_age_days, reputation::DOUBLE, answer_count::DOUBLE, closed_count::DOUBLE,
+        body_length::DOUBLE] AS features
+FROM {_FEATURES_SQL}
+"""
+
+REFERENCE_SQL = {
+    "posts_malformed_split": MALFORMED_SPLIT_SQL,
+    "post_dates_normalize": DATES_NORMALIZE_SQL,
+    "post_body_length": BODY_LENGTH_SQL,
+    "post_owner_age": OWNER_AGE_SQL,
+    "post_status_label": STATUS_LABEL_SQL,
+    "posts_feature_build": FEATURE_BUILD_SQL,
+    "owner_closed_counts": OWNER_CLOSED_COUNTS_SQL,
+    "owner_prior_closed_counts": PRIOR_CLOSED_COUNTS_SQL,
+    "post_tag_vocabulary": TAG_VOCABULARY_SQL,
+    "post_tag_counts": TAG_COUNTS_SQL,
+    "post_tag_multi_hot": TAG_MULTI_HOT_SQL,
+    "posts_libsvm_export": LIBSVM_EXPORT_SQL,
+    "posts_feature_screening": FEATURE_SCREENING_SQL,
+    "posts_leakfree_screening": LEAKFREE_SCREENING_SQL,
+}
