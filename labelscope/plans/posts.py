@@ -36,7 +36,7 @@ from labelscope.operators.validation import keyed_split
 from labelscope.session import output_dir, shared_dir
 from labelscope.sources.libsvm import libsvm_dense_line
 from labelscope.sources.sinks import write_lines, write_table
-from labelscope.sources.tables import read_table
+from labelscope.sources.tables import read_table, with_row_key
 
 TAG_COLUMNS = ["tag1", "tag2", "tag3", "tag4", "tag5"]
 NUMERIC_FEATURES = ["owner_age_days", "reputation", "answer_count", "closed_count", "body_length"]
@@ -56,6 +56,11 @@ def posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "posts")
 
 
+def keyed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw posts with ``_row``, a stable identity of each row (repeats differ)."""
+    return with_row_key(posts(spark, data_dir))
+
+
 def closed_label(status: str = "status") -> F.Column:
     """1 unless the status is exactly 'open' (a null status counts as closed)."""
     return F.when(F.col(status).eqNullSafe(F.lit(OPEN_STATUS)), 0).otherwise(1).cast("int")
@@ -98,7 +103,9 @@ def owner_counts(kept: DataFrame) -> DataFrame:
 
 def base_features(kept: DataFrame) -> DataFrame:
     """Per-row features that need no other row."""
+    row = ["_row"] if "_row" in kept.columns else []
     return kept.select(
+        *row,
         "post_id",
         "owner_id",
         "created_ts",
@@ -273,8 +280,8 @@ def post_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_id_sets(kept: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per kept row: ``_row`` id, the row's columns and sorted distinct ``indices``."""
-    rows = kept.withColumn("_row", F.monotonically_increasing_id())
+    """Per kept row (identified by ``_row``): its columns and sorted distinct tag ``indices``."""
+    rows = kept
     pairs = rows.select("_row", F.explode(F.array_distinct(tags_of(rows))).alias("tag")).join(
         vocabulary, "tag"
     )
@@ -286,7 +293,7 @@ def tag_id_sets(kept: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def post_tag_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept row's tags as sorted distinct tag ids plus the vocabulary width."""
-    kept = kept_posts(posts(spark, data_dir))
+    kept = kept_posts(keyed_posts(spark, data_dir))
     vocab = tag_vocabulary(kept)
     width = vocab.agg(F.count(F.lit(1)).cast("int").alias("width"))
     return _with_width(tag_id_sets(kept, vocab), width)
@@ -502,8 +509,11 @@ def topic_scores(rows: DataFrame, weights: DataFrame, k: int = TOPICS) -> DataFr
 
 
 def attach_topic_scores(features: DataFrame, weights: DataFrame, k: int = TOPICS) -> DataFrame:
-    """11-feature vectors: the five numeric features, then k topic scores."""
-    rows = features.withColumn("_row", F.monotonically_increasing_id())
+    """11-feature vectors: the five numeric features, then k topic scores.
+
+    ``features`` are feature rows carrying ``_row`` (see :func:`keyed_posts`).
+    """
+    rows = features
     scores = topic_scores(rows, weights, k)
     return rows.join(scores, "_row").select(
         "post_id",
@@ -522,7 +532,7 @@ def posts_topic_vectors(
     The tag vocabulary and the tag-by-topic weights are written to
     ``<out_dir>/vocabulary`` and ``<out_dir>/topic_weights``.
     """
-    kept = kept_posts(posts(spark, data_dir))
+    kept = kept_posts(keyed_posts(spark, data_dir))
     vocab = tag_vocabulary(kept)
     out = output_dir(spark, "posts_topic_vectors", out_dir)
     write_table(vocab, f"{out}/vocabulary")
@@ -530,7 +540,7 @@ def posts_topic_vectors(
     weights = fit_tag_topics(kept, vocab)
     write_table(weights, f"{out}/topic_weights")
     weights = spark.read.parquet(f"{out}/topic_weights")
-    return attach_topic_scores(feature_rows(kept).select(*FEATURE_COLUMNS), weights)
+    return attach_topic_scores(feature_rows(kept).select("_row", *FEATURE_COLUMNS), weights)
 
 
 def arrival_order(df: DataFrame, batch: int = 0) -> F.Column:

@@ -25,3 +25,21 @@ def code_list(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
         .select("code", "code_id")
         .dropDuplicates(["code"])
     )
+
+
+def with_row_key(df: DataFrame, name: str = "_row") -> DataFrame:
+    """Add a stable identity of each scanned row: its file and row position.
+
+    Unlike a generated id it does not depend on how tasks are split, so two
+    branches of one plan (or a recomputation after a lost executor) agree on
+    it. Must be applied to a DataFrame read straight from Parquet files.
+    """
+    from pyspark.sql import functions as F
+
+    return df.withColumn(
+        name,
+        F.struct(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.row_index").alias("row"),
+        ),
+    )
