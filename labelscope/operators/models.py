@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labelscope.operators.stats import class_covariance, class_means
+from labelscope.operators.stats import class_means, class_scatter
 
 
 def dot(features: Column, weights: Column) -> Column:
@@ -208,38 +208,78 @@ def _check_full_rank(cov: np.ndarray, what: str) -> None:
         raise SingularCovarianceError(f"singular covariance for {what}")
 
 
+DENSE_MOMENTS_MAX_WIDTH = 32
+
+
+def _class_moments(
+    df: DataFrame, cls: str, divisor: str, features: str, group: list[str]
+) -> dict[tuple, dict]:
+    """Per-class size, mean vector and covariance matrix, collected to the driver.
+
+    Narrow vectors use one aggregation of means and pairwise ``covar_pop``
+    per class; wider ones the sparse scatter of :mod:`labelscope.operators.stats`.
+    """
+    width = df.select(F.max(F.size(features)).alias("d")).first()["d"] or 0
+    keys = [*group, cls]
+    out: dict[tuple, dict] = {}
+    if 0 < width <= DENSE_MOMENTS_MAX_WIDTH:
+        x = [F.col(features)[i] for i in range(width)]
+        aggs = [F.count(F.lit(1)).alias("n")]
+        aggs += [F.avg(x[i]).alias(f"m{i}") for i in range(width)]
+        aggs += [F.covar_pop(x[i], x[j]).alias(f"c{i}_{j}") for i in range(width) for j in range(i, width)]
+        for r in df.groupBy(*keys).agg(*aggs).collect():
+            key = tuple(r[c] for c in keys)
+            cov = np.zeros((width, width))
+            for i in range(width):
+                for j in range(i, width):
+                    cov[i, j] = cov[j, i] = r[f"c{i}_{j}"] * r["n"]
+            out[key] = {"n": r["n"], "mean": np.array([r[f"m{i}"] for i in range(width)]), "scatter": cov}
+    else:
+        means = class_means(df, keys, features).collect()
+        scatter = class_scatter(df, keys, features).collect()
+        for r in means:
+            key = tuple(r[c] for c in keys)
+            e = out.setdefault(key, {"n": r["n"], "mean": {}, "scatter": {}})
+            e["mean"][r["feature"]] = r["mean"]
+        for r in scatter:
+            out[tuple(r[c] for c in keys)]["scatter"][(r["i"], r["j"])] = r["scatter"]
+        for e in out.values():
+            d = len(e["mean"])
+            cov = np.zeros((d, d))
+            for (i, j), v in e["scatter"].items():
+                cov[i, j] = cov[j, i] = v
+            e["mean"] = np.array([e["mean"][i] for i in range(d)])
+            e["scatter"] = cov
+    totals: dict[tuple, int] = {}
+    for key, e in out.items():
+        totals[key[:-1]] = totals.get(key[:-1], 0) + e["n"]
+    for key, e in out.items():
+        denom = e["n"] if divisor == "class" else totals[key[:-1]]
+        e["cov"] = e.pop("scatter") / denom
+    return out
+
+
 def gaussian_classes(
     df: DataFrame, cls: str, divisor: str, features: str = "features", group: Sequence[str] = ()
 ) -> dict[tuple, dict]:
     """Collect per-class mean, covariance, inverse, log-det and size.
 
-    Only the d-sized means and d x d matrices reach the driver. Raises
+    ``divisor`` is ``"total"`` (all rows of the group, as the quadratic
+    scorer uses) or ``"class"`` (the class's own rows). Only d-sized means
+    and d x d matrices reach the driver. Raises
     :class:`SingularCovarianceError` when a class covariance is singular.
     """
+    if divisor not in ("total", "class"):
+        raise ValueError(f"divisor must be 'total' or 'class', not {divisor!r}")
     group = list(group)
-    keyed = df if group else df.withColumn("_all", F.lit(0))
-    gcols = group or ["_all"]
-    means = class_means(keyed, [*gcols, cls], features).collect()
-    covs = class_covariance(keyed, gcols, cls, divisor, features).collect()
-    out: dict[tuple, dict] = {}
-    for r in means:
-        key = (*[r[c] for c in gcols], r[cls])
-        e = out.setdefault(key, {"mean": {}, "cov": {}, "n": r["n"]})
-        e["mean"][r["feature"]] = r["mean"]
-    for r in covs:
-        key = (*[r[c] for c in gcols], r[cls])
-        out[key]["cov"][(r["i"], r["j"])] = r["cov"]
+    moments = _class_moments(df, cls, divisor, features, group)
     result = {}
-    for key, e in out.items():
-        d = len(e["mean"])
-        mu = np.array([e["mean"][i] for i in range(d)])
-        cov = np.zeros((d, d))
-        for (i, j), v in e["cov"].items():
-            cov[i, j] = cov[j, i] = v
+    for key, e in moments.items():
+        cov = e["cov"]
         _check_full_rank(cov, f"class {key[-1]!r}")
-        sign, logdet = np.linalg.slogdet(cov)
+        _, logdet = np.linalg.slogdet(cov)
         result[key if group else (key[-1],)] = {
-            "mean": mu,
+            "mean": e["mean"],
             "cov": cov,
             "inv": np.linalg.inv(cov),
             "logdet": logdet,

@@ -88,6 +88,8 @@ def running_totals(
             f"_rt_local_{out}", F.coalesce(F.sum(src).over(in_bucket), F.lit(0))
         )
 
+    # Aggregating the windowed rows reuses their (group, range) partitioning,
+    # so the per-range totals need no further shuffle.
     totals = staged.groupBy(*keys, _BUCKET).agg(
         *[F.sum(src).alias(f"_rt_tot_{out}") for out, src in sums.items()]
     )
