@@ -45,17 +45,28 @@ def _group_keys(df: DataFrame, keys: Sequence[str]) -> list[tuple]:
     return [tuple(r) for r in df.select(*keys).distinct().collect()]
 
 
-def _weights_table(df: DataFrame, keys: Sequence[str], weights: dict[tuple, np.ndarray]) -> DataFrame:
-    """Current weights of every group as a small table joined to the rows.
+_KEY_SEP = "\u001f"
 
-    Weights travel as data, not as literals, so every iteration reuses the
-    same compiled plan; the table has one row per group and broadcasts.
+
+def _key_string(keys: Sequence[str]) -> Column:
+    return F.concat_ws(_KEY_SEP, *[F.coalesce(F.col(k).cast("string"), F.lit("\u0000")) for k in keys])
+
+
+def _key_text(key: tuple) -> str:
+    return _KEY_SEP.join("\u0000" if v is None else str(v) for v in key)
+
+
+def _weights_column(keys: Sequence[str], weights: dict[tuple, np.ndarray]) -> Column:
+    """Each row's current group weights, looked up in a constant map.
+
+    The map folds into one literal that the generated code references
+    instead of inlining, so every iteration reuses the same compiled plan;
+    it holds one d-sized array per group.
     """
-    schema = T.StructType(
-        [df.schema[k] for k in keys] + [T.StructField("_w", T.ArrayType(T.DoubleType()))]
-    )
-    rows = [(*k, [float(x) for x in w]) for k, w in weights.items()]
-    return df.sparkSession.createDataFrame(rows, schema)
+    pairs = []
+    for key, w in weights.items():
+        pairs += [F.lit(_key_text(key)), F.array(*[F.lit(float(x)) for x in w])]
+    return F.element_at(F.create_map(*pairs), _key_string(keys))
 
 
 def fit_logistic(
@@ -90,8 +101,7 @@ def fit_logistic(
         prev = {k: (None, -math.inf) for k in groups}
         step = {k: None for k in groups}
         active = set(groups)
-        z = dot(F.col("_x"), F.col("_w"))
-        p = sigmoid(z)
+        z, p = F.col("_z"), F.col("_p")
         s = p * (1.0 - p)
         xi = [F.col("_x")[i] for i in range(d)]
         aggs = [F.sum(F.col("_y") * z - (F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z))))).alias("ll")]
@@ -100,8 +110,15 @@ def fit_logistic(
         for _ in range(max_iter):
             if not active:
                 break
-            wt = _weights_table(data, keys, {k: weights[k] for k in active})
-            rows = data.join(F.broadcast(wt), keys).groupBy(*keys).agg(*aggs).collect()
+            wcol = _weights_column(keys, {k: weights[k] for k in active})
+            # The margin is computed once per row, not once per aggregate.
+            scored = (
+                data.withColumn("_w", wcol)
+                .filter(F.col("_w").isNotNull())
+                .select(*keys, "_x", "_y", dot(F.col("_x"), F.col("_w")).alias("_z"))
+                .withColumn("_p", sigmoid(F.col("_z")))
+            )
+            rows = scored.groupBy(*keys).agg(*aggs).collect()
             for row in rows:
                 key = tuple(row[c] for c in keys)
                 ll = row["ll"]
@@ -163,7 +180,7 @@ def fit_svm_sgd(
         weights = {k: np.zeros(width) for k in groups}
         taken = {k: 0 for k in groups}
         active = set(groups)
-        hinge = F.col("_y") * dot(F.col("_x"), F.col("_w")) < 1.0
+        hinge = F.col("_hinge")
         aggs = [F.count(F.lit(1)).alias("n")]
         aggs += [
             F.sum(F.when(hinge, -F.col("_y") * F.col("_x")[i]).otherwise(0.0)).alias(f"g{i}")
@@ -172,8 +189,13 @@ def fit_svm_sgd(
         for t in range(1, iterations + 1):
             if not active:
                 break
-            wt = _weights_table(data, keys, {k: weights[k] for k in active})
-            rows = data.join(F.broadcast(wt), keys).groupBy(*keys).agg(*aggs).collect()
+            wcol = _weights_column(keys, {k: weights[k] for k in active})
+            marked = (
+                data.withColumn("_w", wcol)
+                .filter(F.col("_w").isNotNull())
+                .select(*keys, "_x", "_y", (F.col("_y") * dot(F.col("_x"), F.col("_w")) < 1.0).alias("_hinge"))
+            )
+            rows = marked.groupBy(*keys).agg(*aggs).collect()
             eta = step / math.sqrt(t)
             for row in rows:
                 key = tuple(row[c] for c in keys)
@@ -357,8 +379,7 @@ def fit_logistic_sparse(
         prev = {k: (None, -math.inf) for k in groups}
         step = {k: None for k in groups}
         active = set(groups)
-        z = F.aggregate("_i", F.lit(0.0), lambda acc, i: acc + F.element_at("_w", i + 1))
-        p = sigmoid(z)
+        z, p = F.col("_z"), F.col("_p")
         s = p * (1.0 - p)
         ll = F.col("_y") * z - (F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z))))
 
@@ -378,9 +399,13 @@ def fit_logistic_sparse(
         for _ in range(max_iter):
             if not active:
                 break
-            wt = _weights_table(data, keys, {k: weights[k] for k in active})
+            wcol = _weights_column(keys, {k: weights[k] for k in active})
+            margin = F.aggregate("_i", F.lit(0.0), lambda acc, i: acc + F.element_at("_w", i + 1))
             sums = (
-                data.join(F.broadcast(wt), keys)
+                data.withColumn("_w", wcol)
+                .filter(F.col("_w").isNotNull())
+                .select(*keys, "_i", "_y", margin.alias("_z"))
+                .withColumn("_p", sigmoid(F.col("_z")))
                 .select(*keys, F.explode(entries).alias("_e"))
                 .groupBy(*keys, "_e.i", "_e.j")
                 .agg(F.sum("_e.v").alias("v"))
