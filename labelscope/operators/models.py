@@ -78,6 +78,7 @@ def fit_logistic(
     intercept: bool = False,
     max_iter: int = 100,
     tol: float = 1e-12,
+    members: str | None = None,
 ) -> dict[tuple, np.ndarray]:
     """Unpenalised maximum-likelihood logistic regression per ``by`` group.
 
@@ -88,15 +89,19 @@ def fit_logistic(
     ``tol``; on separable data the likelihood keeps rising and the fit stops
     there as well. ``label`` must be 0 or 1. With ``intercept`` the last
     weight is the bias. Returns weights per group key (``()`` without ``by``).
+
+    ``members`` names an array column listing the models each row trains
+    (cross-validation folds); it replaces ``by``. The rows are cached once and
+    expanded to their models inside each pass, so memory does not grow with
+    the number of folds.
     """
     x = F.col(features)
     if intercept:
         x = F.concat(x, F.array(F.lit(1.0)))
     d = width + (1 if intercept else 0)
-    keyed, keys = _keyed(df, by)
-    data = keyed.select(*keys, x.alias("_x"), F.col(label).cast("double").alias("_y")).persist()
+    data, keys, expand = _training_rows(df, by, members, [x.alias("_x"), F.col(label).cast("double").alias("_y")])
     try:
-        groups = _group_keys(data, keys)
+        groups = _member_keys(data, keys, members)
         weights = {k: np.zeros(d) for k in groups}
         prev = {k: (None, -math.inf) for k in groups}
         step = {k: None for k in groups}
@@ -113,7 +118,7 @@ def fit_logistic(
             wcol = _weights_column(keys, {k: weights[k] for k in active})
             # The margin is computed once per row, not once per aggregate.
             scored = (
-                data.withColumn("_w", wcol)
+                expand(data).withColumn("_w", wcol)
                 .filter(F.col("_w").isNotNull())
                 .select(*keys, "_x", "_y", dot(F.col("_x"), F.col("_w")).alias("_z"))
                 .withColumn("_p", sigmoid(F.col("_z")))
@@ -146,11 +151,31 @@ def fit_logistic(
                 prev[key] = (weights[key].copy(), ll)
                 step[key] = delta
                 weights[key] = weights[key] + delta
-        return {(k if by else ()): w for k, w in weights.items()}
+        return {(k if (by or members) else ()): w for k, w in weights.items()}
     finally:
         data.unpersist()
 
 
+def _training_rows(df: DataFrame, by: Sequence[str], members: str | None, cols: list[Column]):
+    """(cached rows, key columns, expansion applied inside each pass)."""
+    if members is None:
+        keyed, keys = _keyed(df, by)
+        data = keyed.select(*keys, *cols).persist()
+        return data, keys, lambda frame: frame
+    data = df.select(F.col(members).alias("_members"), *cols).persist()
+
+    def expand(frame: DataFrame) -> DataFrame:
+        return frame.withColumn("_member", F.explode("_members")).drop("_members")
+
+    return data, ["_member"], expand
+
+
+def _member_keys(data: DataFrame, keys: Sequence[str], members: str | None) -> list[tuple]:
+    if members is None:
+        return _group_keys(data, keys)
+    return [(r[0],) for r in data.select(F.explode("_members")).distinct().collect()]
+
+
 def fit_svm_sgd(
     df: DataFrame,
     width: int,
@@ -354,6 +379,9 @@ def predict_mlp(model, df: DataFrame, features: str = "features") -> DataFrame:
     )
 
 
+NEWTON_MAX_WIDTH = 1000
+
+
 def fit_logistic_sparse(
     df: DataFrame,
     width: int,
@@ -362,6 +390,7 @@ def fit_logistic_sparse(
     label: str = "label",
     max_iter: int = 50,
     tol: float = 1e-10,
+    members: str | None = None,
 ) -> dict[tuple, np.ndarray]:
     """Unpenalised logistic regression without intercept on sparse 0/1 vectors.
 
@@ -369,12 +398,18 @@ def fit_logistic_sparse(
     in :func:`fit_logistic`, but the gradient and Hessian are built from the
     active positions and their pairs, so a pass costs in proportion to the
     stored entries; the d x d matrix of each group is the only thing
-    collected. Returns weights per group key.
+    collected. Above ``NEWTON_MAX_WIDTH`` features that matrix is too large
+    for the driver, and each model is fitted by Spark ML's distributed L-BFGS
+    instead (d-sized vectors only). ``members`` works as in
+    :func:`fit_logistic`. Returns weights per group key.
     """
-    keyed, keys = _keyed(df, by)
-    data = keyed.select(*keys, F.col(indices).alias("_i"), F.col(label).cast("double").alias("_y")).persist()
+    if width > NEWTON_MAX_WIDTH:
+        return _fit_logistic_lbfgs(df, width, by, indices, label, members)
+    data, keys, expand = _training_rows(
+        df, by, members, [F.col(indices).alias("_i"), F.col(label).cast("double").alias("_y")]
+    )
     try:
-        groups = _group_keys(data, keys)
+        groups = _member_keys(data, keys, members)
         weights = {k: np.zeros(width) for k in groups}
         prev = {k: (None, -math.inf) for k in groups}
         step = {k: None for k in groups}
@@ -402,7 +437,7 @@ def fit_logistic_sparse(
             wcol = _weights_column(keys, {k: weights[k] for k in active})
             margin = F.aggregate("_i", F.lit(0.0), lambda acc, i: acc + F.element_at("_w", i + 1))
             sums = (
-                data.withColumn("_w", wcol)
+                expand(data).withColumn("_w", wcol)
                 .filter(F.col("_w").isNotNull())
                 .select(*keys, "_i", "_y", margin.alias("_z"))
                 .withColumn("_p", sigmoid(F.col("_z")))
@@ -439,6 +474,47 @@ def fit_logistic_sparse(
                 prev[key] = (weights[key].copy(), e["ll"])
                 step[key] = delta
                 weights[key] = weights[key] + delta
-        return {(k if by else ()): w for k, w in weights.items()}
+        return {(k if (by or members) else ()): w for k, w in weights.items()}
+    finally:
+        data.unpersist()
+
+
+def _fit_logistic_lbfgs(
+    df: DataFrame, width: int, by: Sequence[str], indices: str, label: str, members: str | None
+) -> dict[tuple, np.ndarray]:
+    """One Spark ML logistic regression (no intercept, no penalty) per model."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import CountVectorizerModel
+
+    # Positions as terms of a fixed vocabulary give 0/1 sparse vectors JVM-side.
+    encoder = CountVectorizerModel.from_vocabulary(
+        [str(i) for i in range(width)], inputCol="_terms", outputCol="_v", binary=True
+    )
+
+    def to_vector(frame: DataFrame, keys: list[str]) -> DataFrame:
+        terms = frame.select(
+            *keys, F.transform(indices, lambda i: i.cast("string")).alias("_terms"),
+            F.col(label).cast("double").alias("_y"),
+        )
+        return encoder.transform(terms).select(*keys, "_v", "_y")
+
+    if members is not None:
+        rows = df.select(F.explode(members).alias("_member"), indices, label)
+        keys = ["_member"]
+    else:
+        rows, keys = _keyed(df, by)
+    data = to_vector(rows, keys).persist()
+    try:
+        out = {}
+        for key in _group_keys(data, keys):
+            cond = F.lit(True)
+            for c, v in zip(keys, key):
+                cond = cond & F.col(c).eqNullSafe(F.lit(v))
+            model = LogisticRegression(
+                featuresCol="_v", labelCol="_y", fitIntercept=False, regParam=0.0,
+                standardization=False, maxIter=100, tol=1e-9,
+            ).fit(data.filter(cond))
+            out[key if (by or members) else ()] = model.coefficients.toArray()
+        return out
     finally:
         data.unpersist()

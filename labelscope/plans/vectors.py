@@ -256,11 +256,13 @@ def vector_out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = assign_folds(_binary_dense(spark, data_dir), "line_id", FOLDS, by=["dataset"])
     rows = rows.persist()
-    train = rows.select(
-        "dataset", "features", "label",
-        F.explode(F.filter(F.sequence(F.lit(0), F.lit(FOLDS - 1)), lambda m: m != F.col("fold"))).alias("model_fold"),
+    # Each row trains the nine models of its dataset that hold out another fold.
+    models = F.transform(
+        F.filter(F.sequence(F.lit(0), F.lit(FOLDS - 1)), lambda m: m != F.col("fold")),
+        lambda m: F.concat_ws("/", F.col("dataset"), m.cast("string")),
     )
-    weights = fit_logistic(_padded(train), _PAD, by=["dataset", "model_fold"])
+    fits = fit_logistic(_padded(rows.withColumn("_models", models)), _PAD, members="_models")
+    weights = {(k[0].split("/")[0], int(k[0].split("/")[1])): w for k, w in fits.items()}
     wcol = None
     for (dataset, fold), w in weights.items():
         cond = (F.col("dataset") == dataset) & (F.col("fold") == fold)

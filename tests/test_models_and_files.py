@@ -255,3 +255,23 @@ def test_owner_counts_stream_restarts_without_double_counting(spark, sf001):
     got = sorted(tuple(r) for r in result.collect())
     expected = sorted(tuple(r) for r in px.owner_closed_counts(spark, sf001).collect())
     assert got == expected
+
+
+def test_sparse_logistic_fallback_agrees_with_newton(spark, monkeypatch):
+    from labelscope.operators import models
+
+    # Made-up sparse 0/1 rows with overlapping classes.
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(600):
+        y = float(i % 2)
+        marker = rng.random() < (0.7 if y else 0.2)
+        active = sorted({int(j) for j in rng.integers(0, 6, 3)} | ({6} if marker else set()))
+        rows.append((active, y, [-1, i % 3]))
+    df = spark.createDataFrame(rows, "indices array<int>, label double, models array<int>")
+    newton = models.fit_logistic_sparse(df, 7, members="models")
+    monkeypatch.setattr(models, "NEWTON_MAX_WIDTH", 0)
+    lbfgs = models.fit_logistic_sparse(df, 7, members="models")
+    assert set(newton) == set(lbfgs)
+    for key in newton:
+        assert lbfgs[key] == pytest.approx(newton[key], abs=1e-4)
