@@ -14,7 +14,6 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from labelscope.operators.stats import class_means, class_scatter
 

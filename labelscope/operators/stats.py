@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -85,15 +85,8 @@ def _with_zero(pick, nz_value: Column, has_zero: Column) -> Column:
 def class_priors(df: DataFrame, by: Sequence[str], cls: str) -> DataFrame:
     """Row count ``n`` and ``share`` of each class within each ``by`` group."""
     counts = df.groupBy(*by, cls).agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.groupBy(*by).agg(F.sum("n").alias("_total")) if by else None
-    if by:
-        return counts.join(totals, list(by)).select(
-            *by, cls, "n", (F.col("n") / F.col("_total")).alias("share")
-        )
-    from pyspark.sql import Window
-
-    total = F.sum("n").over(Window.partitionBy())
-    return counts.select(cls, "n", (F.col("n") / total).alias("share"))
+    total = F.sum("n").over(Window.partitionBy(*by))
+    return counts.select(*by, cls, "n", (F.col("n") / total).alias("share"))
 
 
 def class_means(df: DataFrame, by: Sequence[str], features: str = "features") -> DataFrame:

@@ -24,7 +24,6 @@ EXACT_TIME = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
 NOON_SECONDS = 43_200
 DAY_SECONDS = 86_400
 MAX_DICTIONARY = 100_000
-FEATURE_NAMES = ["day_sin", "day_cos", "week_sin", "week_cos", "district_id", "longitude", "latitude"]
 INCIDENT_SCHEMA = T.StructType([
     T.StructField("incident_id", T.LongType()),
     T.StructField("category", T.StringType()),

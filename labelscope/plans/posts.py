@@ -355,13 +355,13 @@ def posts_leakfree_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen_features(rows, LEAKFREE_FEATURES)
 
 
-def _report_confusion(scored: DataFrame, predicted: F.Column) -> dict:
-    counts = confusion_counts(
+def _report_confusion(scored: DataFrame, predicted: F.Column) -> DataFrame:
+    """Confusion counts of a hard prediction against label 1 as positive."""
+    return confusion_counts(
         scored.select(predicted.alias("predicted"), (F.col("label") == 1.0).alias("actual")),
         "predicted",
         "actual",
     )
-    return counts
 
 
 def posts_logistic_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,7 +415,7 @@ def posts_mlp_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array(*[F.col(c).cast("double") for c in NUMERIC_FEATURES]).alias("features"),
         F.lit(0).alias("_all"),
     )
-    scaled = standardize(vec, ["_all"]).withColumn("side", keyed_split(vec, "post_id", (0.5, 0.5), MLP_SEED))
+    scaled = standardize(vec, ["_all"]).withColumn("side", keyed_split("post_id", (0.5, 0.5), MLP_SEED))
     scaled = scaled.persist()
     model = fit_mlp(scaled.filter(F.col("side") == "train"), MLP_LAYERS, seed=MLP_SEED)
     test = predict_mlp(model, scaled.filter(F.col("side") == "test"))
@@ -451,11 +451,6 @@ TOPIC_ITERATIONS = 20
 TOPIC_SEED = 7
 
 
-def tag_sets(kept: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per kept row: ``_row``, row columns and the sorted distinct ``indices`` of its tags."""
-    return tag_id_sets(kept, vocabulary)
-
-
 def fit_tag_topics(kept: DataFrame, vocabulary: DataFrame, k: int = TOPICS,
                    iterations: int = TOPIC_ITERATIONS, seed: int = TOPIC_SEED) -> DataFrame:
     """Fit latent Dirichlet allocation (EM) on tag sets; return ``tag, topic, weight``.

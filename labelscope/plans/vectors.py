@@ -202,7 +202,7 @@ def vector_center_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_sides(df: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
-    return df.withColumn("side", keyed_split(df, "line_id", (0.5, 0.5), seed))
+    return df.withColumn("side", keyed_split("line_id", (0.5, 0.5), seed))
 
 
 def vector_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
