@@ -168,37 +168,31 @@ def one_vs_rest_u(
 ) -> DataFrame:
     """U of ``value`` for every class present against all other rows, per ``by``.
 
-    With p_c(v) the class's rows at value v and t(v) all rows at v, the
-    negatives below v are T(<v) - P_c(<v). Both running totals come from
-    per-value counts, so the cost follows the distinct (class, value) pairs
-    rather than classes x rows. Returns ``by``, ``cls``, ``n_pos``, ``n_neg``,
-    ``u`` (null when the rest is empty).
+    Midranks are taken once over all rows of a ``by`` group; a class's rank
+    sum is then sum over values of p_c(v) (T(<v) + (t(v) + 1) / 2), with
+    p_c(v) its rows at v, t(v) all rows at v and T(<v) all rows below v, and
+    U_c = (R_c - n_c (n_c + 1) / 2) / (n_c (N - n_c)). One running total
+    serves every class, and the work follows the distinct (class, value)
+    pairs rather than classes x rows. Returns ``by``, ``cls``, ``n_pos``,
+    ``n_neg``, ``u`` (null when the rest is empty).
     """
     by = list(by)
     rows = df.filter(usable(value))
-    per_class = rows.groupBy(*by, cls, value).agg(F.count(F.lit(1)).alias("_pc"))
     per_value = rows.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_t"))
-    class_below = running_totals(per_class, value, {"_pb": "_pc"}, by=[*by, cls])
-    all_below = running_totals(per_value, value, {"_tb": "_t"}, by=by)
-    joined = class_below.join(all_below, [*by, value])
-    n_class = F.col("_pc").cast("decimal(38,0)")
-    q_at = (F.col("_t") - F.col("_pc")).cast("decimal(38,0)")
-    b = (F.col("_tb") - F.col("_pb")).cast("decimal(38,0)")
-    sums = joined.groupBy(*by, cls).agg(
-        F.sum("_pc").cast("long").alias("n_pos"), F.sum(n_class * (b * 2 + q_at)).alias("_s")
+    below = running_totals(per_value, value, {"_tb": "_t"}, by=by)
+    per_class = rows.groupBy(*by, cls, value).agg(F.count(F.lit(1)).alias("_pc"))
+    wide = "decimal(38,0)"
+    twice_rank = F.col("_tb").cast(wide) * 2 + F.col("_t").cast(wide) + 1
+    sums = per_class.join(below, [*by, value]).groupBy(*by, cls).agg(
+        F.sum("_pc").cast("long").alias("n_pos"),
+        F.sum(F.col("_pc").cast(wide) * twice_rank).alias("_r2"),
     )
-    if by:
-        keyed = sums.join(rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")), by)
-    else:
-        keyed = sums.withColumn("_n", F.sum("n_pos").over(Window.partitionBy()))
+    totals = per_value.groupBy(*by).agg(F.sum("_t").cast("long").alias("_n")) if by else None
+    keyed = sums.join(totals, by) if by else sums.withColumn("_n", F.sum("n_pos").over(Window.partitionBy()))
+    n_pos = F.col("n_pos").cast("double")
     n_neg = (F.col("_n") - F.col("n_pos")).cast("long")
+    u = (F.col("_r2").cast("double") - n_pos * (n_pos + 1.0)) / (2.0 * n_pos * n_neg.cast("double"))
     return keyed.select(
-        *by,
-        cls,
-        "n_pos",
-        n_neg.alias("n_neg"),
-        F.when(
-            (F.col("n_pos") > 0) & (n_neg > 0),
-            F.col("_s").cast("double") / (F.col("n_pos").cast("double") * n_neg.cast("double") * 2.0),
-        ).alias("u"),
+        *by, cls, "n_pos", n_neg.alias("n_neg"),
+        F.when((F.col("n_pos") > 0) & (n_neg > 0), u).alias("u"),
     )

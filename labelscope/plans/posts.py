@@ -351,7 +351,10 @@ def posts_feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 def posts_leakfree_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screening with the closed count restricted to posts closed before creation."""
     kept = kept_posts(posts(spark, data_dir))
-    rows = prior_closed_counts(base_features(kept))
+    shared_dir(spark)
+    # The base features feed three branches of the prior-count plan; they
+    # are materialised once instead of re-measuring every body three times.
+    rows = prior_closed_counts(base_features(kept).checkpoint(eager=True))
     return screen_features(rows, LEAKFREE_FEATURES)
 
 
