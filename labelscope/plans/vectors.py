@@ -254,8 +254,12 @@ def vector_out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     is expanded to the nine models that train on it, and each Newton step is
     one aggregation for all of them.
     """
-    rows = assign_folds(_binary_dense(spark, data_dir), "line_id", FOLDS, by=["dataset"])
-    rows = rows.persist()
+    # Folds are positions among all rows of a dataset, as fold assignment
+    # defines them; only rows with a 0/1 label are then fitted and scored.
+    dense_rows = labelled_vectors(spark, data_dir).filter(F.col("dataset").isin(*DENSE_DATASETS))
+    rows = assign_folds(dense_rows, "line_id", FOLDS, by=["dataset"]).filter(
+        F.col("label").isin(0.0, 1.0)
+    ).persist()
     # Each row trains the nine models of its dataset that hold out another fold.
     models = F.transform(
         F.filter(F.sequence(F.lit(0), F.lit(FOLDS - 1)), lambda m: m != F.col("fold")),
