@@ -1,10 +1,11 @@
 """Running totals and row positions in a global order, without a single task.
 
 A window ordered over a whole table (or over one large group) runs in one
-task. Here each group's order keys are first cut into ranges by approximate
-quantiles; a window runs per (group, range), and per-range totals, which are
-few, give each range its offset. Range boundaries only affect balance, never
-the result, because equal keys always fall in the same range.
+task. Here the order keys of each large group are first cut into ranges by
+approximate quantiles; a window runs per (group, range), and per-range
+totals, which are few, give each range its offset. Range boundaries only
+affect balance, never the result, because equal keys always fall in the
+same range.
 """
 
 from __future__ import annotations
@@ -39,6 +40,9 @@ def _numeric_key(df: DataFrame, order_col: str) -> Column:
     return c.cast("double")
 
 
+HOT_GROUP_ROWS = 1_000_000
+
+
 def running_totals(
     df: DataFrame,
     order_col: str,
@@ -47,6 +51,7 @@ def running_totals(
     descending: bool = False,
     inclusive: bool = False,
     buckets: int = DEFAULT_BUCKETS,
+    hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Add, per row, totals of other rows of its group that come before it.
 
@@ -56,23 +61,34 @@ def running_totals(
     strictly before its own (or up to and including it when ``inclusive``),
     in ascending order or descending when ``descending``. Totals are 0 when
     nothing comes before.
+
+    Groups with fewer than ``hot_rows`` rows are summed by one window task
+    each. Larger groups, at most rows / ``hot_rows`` of them, are cut into
+    ``buckets`` ranges by approximate quantiles; their bounds and per-range
+    offsets are small tables joined by broadcast, so no join or window ever
+    gathers a hot group in one task.
     """
     by = list(by)
     keys = by if by else [_GROUP]
     base = df if by else df.withColumn(_GROUP, F.lit(0))
     base = base.withColumn(_KEY, _numeric_key(base, order_col))
 
+    sizes = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rt_n"))
+    hot = sizes.filter(F.col("_rt_n") >= hot_rows).select(*keys)
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = base.groupBy(*keys).agg(
-        F.array_distinct(F.percentile_approx(_KEY, probs, 10000)).alias(_BOUNDS)
+    bounds = (
+        base.join(F.broadcast(hot), keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.array_distinct(F.percentile_approx(_KEY, probs, 10000)).alias(_BOUNDS))
     )
     if descending:
-        bucket = F.size(F.filter(F.col(_BOUNDS), lambda b: b > F.col(_KEY)))
+        ranked = F.size(F.filter(F.col(_BOUNDS), lambda b: b > F.col(_KEY)))
     else:
-        bucket = F.size(F.filter(F.col(_BOUNDS), lambda b: b < F.col(_KEY)))
+        ranked = F.size(F.filter(F.col(_BOUNDS), lambda b: b < F.col(_KEY)))
     staged = (
-        base.join(bounds, keys, "inner")
-        .withColumn(_BUCKET, bucket)
+        base.join(F.broadcast(bounds), keys, "left")
+        .withColumn("_rt_hot", F.col(_BOUNDS).isNotNull())
+        .withColumn(_BUCKET, F.when(F.col("_rt_hot"), ranked).otherwise(F.lit(0)))
         .drop(_BOUNDS, _KEY)
     )
 
@@ -83,14 +99,17 @@ def running_totals(
         .orderBy(order)
         .rowsBetween(Window.unboundedPreceding, upper)
     )
-    for out, src in sums.items():
-        staged = staged.withColumn(
-            f"_rt_local_{out}", F.coalesce(F.sum(src).over(in_bucket), F.lit(0))
-        )
-
-    # Aggregating the windowed rows reuses their (group, range) partitioning,
-    # so the per-range totals need no further shuffle.
-    totals = staged.groupBy(*keys, _BUCKET).agg(
+    staged = staged.select(
+        "*",
+        *[
+            F.coalesce(F.sum(src).over(in_bucket), F.lit(0)).alias(f"_rt_local_{out}")
+            for out, src in sums.items()
+        ],
+    )
+
+    # Only hot groups span several ranges; their per-range totals and
+    # offsets have at most (hot groups x buckets) rows.
+    totals = staged.filter("_rt_hot").groupBy(*keys, _BUCKET).agg(
         *[F.sum(src).alias(f"_rt_tot_{out}") for out, src in sums.items()]
     )
     before = (
@@ -102,18 +121,18 @@ def running_totals(
         *keys,
         _BUCKET,
         *[
-            F.coalesce(F.sum(f"_rt_tot_{out}").over(before), F.lit(0)).alias(
-                f"_rt_off_{out}"
-            )
+            F.coalesce(F.sum(f"_rt_tot_{out}").over(before), F.lit(0)).alias(f"_rt_off_{out}")
+            for out in sums
+        ],
+    )
+    result = staged.join(F.broadcast(offsets), [*keys, _BUCKET], "left")
+    result = result.select(
+        *[c for c in staged.columns if not c.startswith("_rt_") and c != _BUCKET],
+        *[
+            (F.coalesce(F.col(f"_rt_off_{out}"), F.lit(0)) + F.col(f"_rt_local_{out}")).alias(out)
             for out in sums
         ],
     )
-    result = staged.join(offsets, [*keys, _BUCKET], "inner")
-    for out in sums:
-        result = result.withColumn(
-            out, F.col(f"_rt_off_{out}") + F.col(f"_rt_local_{out}")
-        ).drop(f"_rt_off_{out}", f"_rt_local_{out}")
-    result = result.drop(_BUCKET)
     return result.drop(_GROUP) if not by else result
 
 
@@ -123,6 +142,7 @@ def with_row_index(
     by: Sequence[str] = (),
     name: str = "idx",
     buckets: int = DEFAULT_BUCKETS,
+    hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Gap-free 0-based position of each row by ``order_col`` within ``by``.
 
@@ -136,5 +156,6 @@ def with_row_index(
         {name: one},
         by=by,
         buckets=buckets,
+        hot_rows=hot_rows,
     )
     return out.drop(one)

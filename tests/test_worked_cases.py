@@ -199,3 +199,21 @@ def test_basket_counts_and_vocabulary(spark):
     assert got == {"a": 3, "b": 1, "c": 2, "zz": 1}
     ids = {r.token: r.token_id for r in bx.frequent_vocabulary(counts, min_count=2).collect()}
     assert ids == {"a": 1, "c": 2}
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_running_totals_same_with_and_without_ranges(spark, descending):
+    from labelscope.operators.prefix import running_totals
+
+    rng = np.random.default_rng(9)
+    rows = [(int(g), float(v), int(w)) for g, v, w in zip(rng.integers(0, 3, 500), rng.normal(0, 1, 500), rng.integers(1, 5, 500))]
+    df = spark.createDataFrame(rows, "g int, v double, w int").dropDuplicates(["g", "v"])
+    plain = running_totals(df, "v", {"b": "w"}, by=["g"], descending=descending)
+    ranged = running_totals(df, "v", {"b": "w"}, by=["g"], descending=descending, hot_rows=1, buckets=8)
+    local = df.toPandas()
+    for frame in (plain, ranged):
+        got = {(r.g, r.v): r.b for r in frame.collect()}
+        for g, part in local.groupby("g"):
+            for _, row in part.iterrows():
+                before = part[(part.v > row.v) if descending else (part.v < row.v)].w.sum()
+                assert got[(g, row.v)] == before
