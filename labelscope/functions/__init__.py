@@ -1,0 +1 @@
+"""Column expressions: strict date parsing, text lengths, cyclic encodings."""
