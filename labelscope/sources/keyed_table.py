@@ -1,8 +1,8 @@
 """A keyed Parquet table updated by upsert, one committed version per change.
 
 Each change writes a complete new version folder ``v=<n>``; Spark's
-``_SUCCESS`` marker commits it, so a job lost half-way leaves only an
-uncommitted folder that readers ignore and the next run replaces. A small
+``_SUCCESS`` marker and a note file commit it, so a job lost half-way leaves
+only an uncommitted folder that readers ignore and later versions skip. A small
 JSON note beside each version records which input batches it includes, so a
 batch applied twice is recognised and skipped. Paths go through the Hadoop
 file system API and work on any shared store Spark can write to.
@@ -31,7 +31,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     fs, jpath, _ = _fs(spark, path)
-    out = fs.create(jpath, True)
+    out = fs.create(jpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -53,6 +53,18 @@ def read_text_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def all_versions(spark: SparkSession, table: str) -> list[int]:
+    """Version numbers of every version folder, committed or left half-written."""
+    if not path_exists(spark, table):
+        return []
+    fs, jpath, _ = _fs(spark, table)
+    return sorted(
+        int(st.getPath().getName()[2:])
+        for st in fs.listStatus(jpath)
+        if st.isDirectory() and st.getPath().getName().startswith("v=")
+    )
+
+
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     """Version numbers whose data and batch note are both complete."""
     if not path_exists(spark, table):
@@ -81,8 +93,15 @@ def latest(spark: SparkSession, table: str) -> tuple[int, DataFrame | None, dict
 
 
 def commit(spark: SparkSession, table: str, df: DataFrame, version: int, note: dict) -> DataFrame:
-    """Write ``df`` as ``version`` and record its note; returns the stored data."""
-    df.write.mode("overwrite").parquet(f"{table}/v={version}")
+    """Write ``df`` as a new version after ``version`` and record its note.
+
+    A folder left by a stopped run is never reused or removed: the new
+    version takes the next free number. Returns the stored data.
+    """
+    existing = all_versions(spark, table)
+    if existing and version <= max(existing):
+        version = max(existing) + 1
+    df.write.mode("errorifexists").parquet(f"{table}/v={version}")
     write_text_file(spark, f"{table}/v={version}.json", json.dumps(note))
     return spark.read.parquet(f"{table}/v={version}")
 

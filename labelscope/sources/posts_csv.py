@@ -75,7 +75,7 @@ def converted_rows(raw: DataFrame) -> DataFrame:
 def write_converted_csv(df: DataFrame, path: str) -> str:
     """Headerless CSV, one line per record, quoting only where needed."""
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", "false")
         .option("quote", '"')
         .option("escape", '"')
@@ -96,10 +96,10 @@ def convert_raw_posts(spark: SparkSession, path: str, out_dir: str) -> DataFrame
     (records with a wrong field count, with their raw text) and
     ``reject_count.json``. Returns the accepted converted rows.
     """
-    read_raw_posts(spark, path).write.mode("overwrite").parquet(f"{out_dir}/parsed")
+    read_raw_posts(spark, path).write.mode("errorifexists").parquet(f"{out_dir}/parsed")
     parsed = spark.read.parquet(f"{out_dir}/parsed")
     rejects = parsed.filter(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("record"))
-    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    rejects.write.mode("errorifexists").parquet(f"{out_dir}/rejects")
     n_rejects = spark.read.parquet(f"{out_dir}/rejects").count()
     write_text_file(spark, f"{out_dir}/reject_count.json", f'{{"rejects": {n_rejects}}}')
     converted = converted_rows(parsed)
@@ -146,5 +146,5 @@ def read_converted_posts(spark: SparkSession, path: str, out_dir: str) -> DataFr
         & (~F.col("_has_close") | F.col("closed_at").isNotNull())
     )
     staged = typed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    staged.filter(~F.col("_ok")).select("line").write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    staged.filter(~F.col("_ok")).select("line").write.mode("errorifexists").parquet(f"{out_dir}/rejects")
     return staged.filter("_ok").select(*CONVERTED_COLUMNS)

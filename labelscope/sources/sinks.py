@@ -6,21 +6,21 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str) -> str:
-    """Write ``df`` as Parquet to ``path`` (replacing a previous run there)."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet to ``path``; an existing path is an error, never replaced."""
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
 def write_lines(df: DataFrame, path: str, column: str = "line") -> str:
     """Write one text line per row from the string column ``column``."""
-    df.select(column).write.mode("overwrite").text(path)
+    df.select(column).write.mode("errorifexists").text(path)
     return path
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False) -> str:
     """Write ``df`` as CSV, quoting only fields that need it."""
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", str(header).lower())
         .option("quoteAll", "false")
         .option("escape", '"')

@@ -275,3 +275,19 @@ def test_sparse_logistic_fallback_agrees_with_newton(spark, monkeypatch):
     assert set(newton) == set(lbfgs)
     for key in newton:
         assert lbfgs[key] == pytest.approx(newton[key], abs=1e-4)
+
+
+def test_keyed_table_skips_a_half_written_version(spark):
+    from labelscope.sources.keyed_table import committed_versions, upsert
+
+    table = tempfile.mkdtemp(prefix="keyed-") + "/t"
+    first = spark.createDataFrame([(1, "a", 0), (2, "b", 0)], "k int, v string, o int")
+    upsert(spark, table, first, ["k"], "o", "b0")
+    # A version folder without its note, as a stopped run would leave it.
+    spark.createDataFrame([(9, "stale", 0)], "k int, v string, o int").write.parquet(f"{table}/v=2")
+    second = spark.createDataFrame([(2, "c", 1), (3, "d", 1)], "k int, v string, o int")
+    result = upsert(spark, table, second, ["k"], "o", "b1")
+    assert sorted((r.k, r.v) for r in result.collect()) == [(1, "a"), (2, "c"), (3, "d")]
+    assert committed_versions(spark, table) == [1, 3]
+    again = upsert(spark, table, second, ["k"], "o", "b1")
+    assert sorted((r.k, r.v) for r in again.collect()) == [(1, "a"), (2, "c"), (3, "d")]
