@@ -281,12 +281,11 @@ def post_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_id_sets(kept: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per kept row (identified by ``_row``): its columns and sorted distinct tag ``indices``."""
-    rows = kept
-    pairs = rows.select("_row", F.explode(F.array_distinct(tags_of(rows))).alias("tag")).join(
+    pairs = kept.select("_row", F.explode(F.array_distinct(tags_of(kept))).alias("tag")).join(
         vocabulary, "tag"
     )
     ids = pairs.groupBy("_row").agg(F.array_sort(F.collect_list("tag_id")).alias("indices"))
-    return rows.join(ids, "_row", "left").withColumn(
+    return kept.join(ids, "_row", "left").withColumn(
         "indices", F.coalesce("indices", F.array().cast("array<int>"))
     )
 
@@ -300,6 +299,7 @@ def post_tag_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_width(multi: DataFrame, width: DataFrame) -> DataFrame:
+    """Attach the one-row vocabulary size to every row (a join on a constant key)."""
     keyed = multi.withColumn("_k", F.lit(0))
     return keyed.join(width.withColumn("_k", F.lit(0)), "_k").select("post_id", "width", "indices")
 
@@ -511,9 +511,8 @@ def attach_topic_scores(features: DataFrame, weights: DataFrame, k: int = TOPICS
 
     ``features`` are feature rows carrying ``_row`` (see :func:`keyed_posts`).
     """
-    rows = features
-    scores = topic_scores(rows, weights, k)
-    return rows.join(scores, "_row").select(
+    scores = topic_scores(features, weights, k)
+    return features.join(scores, "_row").select(
         "post_id",
         F.col("label").cast("double").alias("label"),
         F.concat(
