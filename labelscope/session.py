@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,26 +13,20 @@ def shared_dir(spark: SparkSession) -> str:
 
     Side outputs (reject tables, text exports, streaming state) go below it so
     that every executor sees them and they survive the loss of any one
-    machine. The setting is read from the session; only a local-mode session
-    without it falls back to a fresh folder, since there the driver's disk is
-    the whole cluster.
+    machine. Only a local-mode session without a checkpoint folder gets a fresh
+    one, since there the driver's disk is the whole cluster.
     """
+    context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = jdir.get() if jdir.isDefined() else None
+        defined = context._jsc.sc().getCheckpointDir()
+        path = defined.get() if defined.isDefined() else None
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder for side outputs"
-            )
-        import tempfile
-
+        if not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for side outputs")
         path = tempfile.mkdtemp(prefix="labelscope-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(path)
+    if not context._jsc.sc().getCheckpointDir().isDefined():
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
@@ -45,16 +39,3 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     if out_dir:
         return out_dir.rstrip("/")
     return f"{shared_dir(spark)}/labelscope/{job}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
