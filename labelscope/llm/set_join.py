@@ -7,6 +7,11 @@ many, some segments tolerate one difference: they are looked up with each of
 their shingles left out, and then count for two. Documents that meet in no
 segment cannot be linked; those that do are compared exactly.
 
+Each document pays only for segments that tell it apart. Bands have some spare
+segments, and a document leaves out those whose content many others share (empty
+ones, a common passage) as long as the rest still number one more than the
+possible differences. Documents without enough others keep them all.
+
 The steps: equal sets become one; segments that two different sets share join
 them to a family; the sets of each family are compared; links become components.
 """
@@ -27,6 +32,9 @@ from labelscope.sources.tables import read_table
 #: Size bands grow by this factor. Shingles of all sets compared in one task: about twice this many.
 BAND_GROWTH = 1.5
 BLOCK_SHINGLES = 2_000_000
+#: Part of the segments that may be left out, and how many sets make a segment's content common.
+SPARE = 0.1
+COMMON_SETS = 16
 #: Guesses that only steer cost: the share of pairs that look alike, and the share of shingles these have in common.
 LOOKALIKE_PAIRS = 1e-4
 LOOKALIKE_OVERLAP = 0.7
@@ -40,10 +48,11 @@ def most_different(total: int, percent: int) -> int:
 class Bands:
     """Size bands of sets and, for each, how its segments are looked up.
 
-    ``low[k]`` is the least size in band k. The band has ``segments[k]``
-    segments, of which the first ``tolerant[k]`` allow one difference. Their
-    number weighs the signatures to send against the false candidates expected
-    from the number of documents of that size; any choice finds every link.
+    ``low[k]`` is the least size in band k, ``needed[k]`` one more than the most
+    differences of linked sets. The band has ``segments[k]`` segments, of which
+    the first ``tolerant[k]`` allow one difference. Their numbers weigh the
+    signatures to send against the false candidates expected from the number of
+    documents of that size; any choice finds every link.
     """
 
     def __init__(self, sizes: dict[int, int], percent: int):
@@ -55,17 +64,26 @@ class Bands:
         amount = np.zeros(len(low))
         for size, docs in sizes.items():
             amount[max(0, np.searchsorted(self.low, size, "right") - 1)] += docs
-        self.segments, self.tolerant = np.ones(len(low), np.int64), np.zeros(len(low), np.int64)
-        for k in range(len(low)):
-            top = low[k + 1] - 1 if k + 1 < len(low) else int(low[k] * BAND_GROWTH)
-            needed = most_different(2 * top, percent) + 1
-            tolerant = np.arange(needed // 2 + 1)
-            parts = needed - tolerant
-            each = (low[k] + top) / 2 / parts
-            signatures = parts - tolerant + tolerant * (each + 1)
-            false = (parts - tolerant) * LOOKALIKE_OVERLAP**each + tolerant * (each + 1) * LOOKALIKE_OVERLAP ** (each - 1)
-            best = int(np.argmin(signatures + amount[k] * LOOKALIKE_PAIRS * false))
-            self.segments[k], self.tolerant[k] = parts[best], best
+        top = np.append(self.low[1:] - 1, int(low[-1] * BAND_GROWTH))
+        self.needed = np.array([most_different(2 * int(n), percent) + 1 for n in top])
+        self.segments, self.tolerant = (np.array(x) for x in zip(*map(self._plan, self.low, self.needed, amount)))
+
+    @staticmethod
+    def _plan(size: int, needed: int, docs: float) -> tuple[int, int]:
+        """The cheapest (segments, tolerant ones) for sets of one band."""
+        best = (np.inf, 0, 0)
+        for tolerant in sorted({0, 1, 2, needed // 4, (needed + 1) // 2}):
+            parts = max(tolerant, needed - tolerant, 1)
+            while parts <= 2 * size:
+                each = size / parts
+                some, several = 1 - np.exp(-each), 1 - (1 + each) * np.exp(-each)
+                if parts * some + tolerant * several >= (1 + SPARE) * needed or parts == 1 and tolerant and needed == 2:
+                    break
+                parts = max(parts + 1, int(parts * 1.02))
+            sent = parts - tolerant + tolerant * (each + 1)
+            false = (parts - tolerant) * LOOKALIKE_OVERLAP**each + tolerant * (each + 1) * LOOKALIKE_OVERLAP ** max(each - 1, 0)
+            best = min(best, (sent + docs * LOOKALIKE_PAIRS * false, parts, tolerant))
+        return best[1:]
 
     def of(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every (set, band) to sign: a set's own band, and the next if a partner may lie there."""
@@ -116,8 +134,12 @@ def set_keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return ta.mix(_sums(ta.mix(hashes ^ np.uint64(0x5851F42D4C957F2D)), bounds) + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def signatures(hashes: np.ndarray, bounds: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of all sets, and the set of each."""
+def signatures(hashes: np.ndarray, bounds: np.ndarray, bands: Bands, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of all sets, and the set of each.
+
+    With ``common``, a filter of signatures that many sets have, a set leaves
+    these out where its other segments suffice.
+    """
     rows, band = bands.of(np.diff(bounds))
     sizes = np.diff(bounds)[rows]
     at = np.repeat(bounds[rows] - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
@@ -130,10 +152,19 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray, bands: Bands) -> tuple[np
     content = np.zeros(base[-1], np.uint64)
     np.add.at(content, cell, value)
     owner = np.repeat(np.arange(len(rows)), np.diff(base))
-    place = ta.mix((np.arange(base[-1]) - base[owner] + (band[owner] << 40)).astype(np.uint64) + np.uint64(1))
+    number = np.arange(base[-1]) - base[owner]
+    place = ta.mix((number + (band[owner] << 40)).astype(np.uint64) + np.uint64(1))
     without = np.flatnonzero(segment < bands.tolerant[band][pick])
-    found = np.concatenate([ta.mix(content + place), ta.mix(content[cell[without]] - value[without] + place[cell[without]])])
-    return found.view(np.int64), rows[np.concatenate([owner, pick[without]])]
+    found = np.concatenate([ta.mix(content + place), ta.mix(content[cell[without]] - value[without] + place[cell[without]])]).view(np.int64)
+    cells = np.concatenate([np.arange(base[-1]), cell[without]])
+    if common is not None:
+        hot = passes(common, found)
+        worth = np.minimum(np.bincount(cell, minlength=base[-1]), 1 + (number < bands.tolerant[band][owner]))
+        worth[cells[hot]] = 0
+        enough = np.bincount(owner, worth, len(rows)) >= bands.needed[band]
+        keep_ = ~(hot & enough[owner[cells]])
+        found, cells = found[keep_], cells[keep_]
+    return found, rows[owner[cells]]
 
 
 def link_sets(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
@@ -144,9 +175,25 @@ def link_sets(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarra
     of their differences, and how many differences they share. Sets close to the
     centre are all linked with the closest one; only the others are looked at
     one by one, and only against sets that they are not yet connected with.
+
+    Sets that merely have a passage in common are dropped first: a linked set
+    has ``percent`` of its shingles in other sets that have links.
     """
     rows, sizes = len(bounds) - 1, np.diff(bounds)
     _, token = np.unique(hashes, return_inverse=True)
+    alive = np.ones(rows, bool)
+    while True:
+        within = np.repeat(alive, sizes)
+        elsewhere = _sums((np.bincount(token[within], minlength=len(token)) > 1)[token].astype(np.int64), bounds)
+        still = alive & (100 * elsewhere >= percent * sizes)
+        if still.all() or (still == alive).all():
+            break
+        alive = still
+    if not alive.all():
+        labels, left = np.arange(rows), np.flatnonzero(alive)
+        if len(left):
+            labels[left] = left[link_sets(hashes[within], np.concatenate([[0], np.cumsum(sizes[left])]), percent)]
+        return labels
     central = np.bincount(token) * 2 > rows
     order = np.cumsum(central) - 1
     middle = np.flatnonzero(central)
@@ -229,29 +276,31 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     first = keep(first)
     bands = Bands({r["size"]: r["count"] for r in first.groupBy("size").count().collect()}, percent)
 
-    def sign(only: np.ndarray | None):
-        shared = None if only is None else spark.sparkContext.broadcast(only)
+    def sign(filters: tuple[np.ndarray, np.ndarray] | None) -> DataFrame:
+        """Signatures of all sets, or only those that sets have in common."""
+        shared = None if filters is None else spark.sparkContext.broadcast(filters)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in ta.slices(batches, "text"):
                 hashes, bounds = shingle_sets(batch.column("text"), width)
                 keys = set_keys(hashes, bounds)
                 _, distinct = np.unique(keys, return_index=True)
-                found, rows = signatures(hashes, bounds, bands)
+                shared_by_some, common = (None, None) if shared is None else shared.value
+                found, rows = signatures(hashes, bounds, bands, common)
                 once = np.zeros(len(keys), bool)
                 once[distinct] = True
                 found, rows = found[once[rows]], rows[once[rows]]
                 if shared is not None:
-                    seen = passes(shared.value, found)
+                    seen = passes(shared_by_some, found)
                     found, rows = found[seen], rows[seen]
                 yield pa.record_batch([pa.array(found), pa.array(keys[rows])], ["signature", "key"])
 
         return texts.mapInArrow(run, "signature long, key long")
 
-    met = keep(
-        sign(None).groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low <> high").select("signature", "low")
-    )
-    meetings = sign(bit_filter(met, "signature")).join(met, "signature").filter("key <> low")
+    counts = sign(None).groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count(F.lit(1)).alias("n"))
+    met = keep(counts.filter("low <> high").drop("high"))
+    filters = bit_filter(met, "signature"), bit_filter(met.filter(F.col("n") > COMMON_SETS), "signature")
+    meetings = sign(filters).join(met, "signature").filter("key <> low")
     families = components(meetings.select(F.col("key").alias("a"), F.col("low").alias("b")))
     members = families.withColumnRenamed("node", "key").join(first, "key").select("doc_id", "size", F.col("component").alias("family"))
     members = keep(members)
