@@ -12,8 +12,9 @@ segments, and a document leaves out those whose content many others share (empty
 ones, a common passage) as long as the rest still number one more than the
 possible differences. Documents without enough others keep them all.
 
-The steps: equal sets become one; segments that two different sets share join
-them to a family; the sets of each family are compared; links become components.
+The steps: equal sets become one; sets that share a segment, and whose sketches
+do not rule out a link, join a family; the sets of each family are compared;
+links become components.
 """
 
 from __future__ import annotations
@@ -134,6 +135,30 @@ def set_keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return ta.mix(_sums(ta.mix(hashes ^ np.uint64(0x5851F42D4C957F2D)), bounds) + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def sketches(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> list[bytes]:
+    """For each set, whether an odd number of its shingles falls on each of some bits.
+
+    Two sets differ in at least as many shingles as their sketches in bits. A
+    set has about eight bits for each difference that a link allows.
+    """
+    out = []
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        bits = max(64, 1 << int(8 * most_different(2 * int(b - a), percent)).bit_length())
+        odd = np.bincount((hashes[a:b] & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+        out.append(np.packbits(odd.astype(np.uint8), bitorder="little").tobytes())
+    return out
+
+
+def least_different(first: bytes, second: bytes) -> int:
+    """A lower bound of the number of shingles in which two sketched sets differ."""
+    if len(first) > len(second):
+        first, second = second, first
+    one, two, width = int.from_bytes(first, "little"), int.from_bytes(second, "little"), 8 * len(first)
+    while two >> width:
+        one, two = one ^ (two & ((1 << width) - 1)), two >> width
+    return (one ^ two).bit_count()
+
+
 def signatures(hashes: np.ndarray, bounds: np.ndarray, bands: Bands, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of all sets, and the set of each.
 
@@ -226,6 +251,28 @@ def link_sets(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarra
     return labels
 
 
+def _candidates(meetings: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of keys that put all sets which may be linked into one family.
+
+    Where few sets share a signature, each two are paired unless their sketches
+    differ too much. Where many do, all are hung on the least of them, so their
+    pairs are never listed.
+    """
+    few = meetings.filter(F.col("n") <= COMMON_SETS).groupBy("signature").agg(F.collect_set("key").alias("keys"))
+    pairs = few.select(F.explode("keys").alias("a"), "keys").select("a", F.explode("keys").alias("b")).filter("a < b").distinct()
+    one, two = (sketched.select(F.col("key").alias(n), F.col("size").alias(f"size_{n}"), F.col("sketch").alias(f"sketch_{n}")) for n in "ab")
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = (batch.column(n).to_pylist() for n in ("size_a", "size_b", "sketch_a", "sketch_b"))
+            may = [least_different(p, q) <= most_different(m + n, percent) for m, n, p, q in zip(*columns)]
+            yield batch.select(["a", "b"]).filter(pa.array(may, pa.bool_()))
+
+    near = pairs.join(one, "a").join(two, "b").mapInArrow(screen, "a long, b long")
+    many = meetings.filter((F.col("n") > COMMON_SETS) & (F.col("key") != F.col("low")))
+    return near.unionByName(many.select(F.col("key").alias("a"), F.col("low").alias("b")))
+
+
 def _linked_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Compare the sets of each family: (a, b) pairs, every linked document with its group's least.
 
@@ -269,9 +316,10 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
             hashes, bounds = shingle_sets(batch.column("text"), width)
             sizes = np.diff(bounds)
             keys = pa.array(set_keys(hashes, bounds), mask=sizes == 0)
-            yield pa.record_batch([batch.column("doc_id"), keys, pa.array(sizes)], ["doc_id", "key", "n_shingles"])
+            drawn = pa.array(sketches(hashes, bounds, percent), pa.binary())
+            yield pa.record_batch([batch.column("doc_id"), keys, pa.array(sizes), drawn], ["doc_id", "key", "n_shingles", "sketch"])
 
-    described = keep(texts.mapInArrow(describe, "doc_id long, key long, n_shingles long"))
+    described = keep(texts.mapInArrow(describe, "doc_id long, key long, n_shingles long, sketch binary"))
     first = described.filter("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"))
     first = keep(first)
     bands = Bands({r["size"]: r["count"] for r in first.groupBy("size").count().collect()}, percent)
@@ -300,8 +348,9 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     counts = sign(None).groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count(F.lit(1)).alias("n"))
     met = keep(counts.filter("low <> high").drop("high"))
     filters = bit_filter(met, "signature"), bit_filter(met.filter(F.col("n") > COMMON_SETS), "signature")
-    meetings = sign(filters).join(met, "signature").filter("key <> low")
-    families = components(meetings.select(F.col("key").alias("a"), F.col("low").alias("b")))
+    meetings = keep(sign(filters).join(met, "signature"))
+    sketched = first.join(described.select("doc_id", "sketch"), "doc_id").select("key", "size", "sketch")
+    families = components(_candidates(meetings, sketched, percent))
     members = families.withColumnRenamed("node", "key").join(first, "key").select("doc_id", "size", F.col("component").alias("family"))
     members = keep(members)
     wanted = spark.sparkContext.broadcast(bit_filter(members, "doc_id"))
