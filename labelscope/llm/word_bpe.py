@@ -27,7 +27,7 @@ from labelscope.llm.text_arrays import slices
 from labelscope.llm.tokens import tokenizer_dir
 from labelscope.sources.tables import read_table
 
-CHUNK_WORDS = 4_000_000
+CHUNK_WORDS = 2_000_000
 CHUNK_DISTINCT = 400_000
 
 _ROWS = "chunk long, bucket int, check long, payload binary, doc_ids array<long>, counts array<long>, buckets binary"
