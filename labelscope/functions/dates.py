@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Month/day/year with a 24-hour time, and year-month-day; whole text only.
-US_DATETIME = r"^(\d{2})/(\d{2})/(\d{4}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
-ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
+US_DATETIME = r"^(\d{2})/(\d{2})/(\d{4}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)\z"
+ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})\z"
 
 
 def _part(c: Column, pattern: str, idx: int) -> Column:

@@ -20,7 +20,7 @@ from labelscope.sources.sinks import write_lines, write_table
 from labelscope.sources.tables import read_table
 
 # Exactly yyyy-MM-dd HH:mm:ss with a valid 24-hour time.
-EXACT_TIME = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
+EXACT_TIME = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)\z"
 NOON_SECONDS = 43_200
 DAY_SECONDS = 86_400
 MAX_DICTIONARY = 100_000
@@ -217,12 +217,14 @@ def read_incidents_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the incident CSV export: header, fixed schema, no inference.
 
     Text is kept exactly as written (case and trailing spaces) and empty
-    fields read as null. A record with other than 7 fields fails the job.
+    fields read as null. A record with other than 7 fields fails the job, also
+    where only some columns are read.
     """
     return (
         spark.read.schema(INCIDENT_SCHEMA)
         .option("header", "true")
         .option("mode", "FAILFAST")
+        .option("columnPruning", "false")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)

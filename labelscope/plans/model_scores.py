@@ -275,7 +275,6 @@ pts AS (
 )
 SELECT model, point, fpr, tpr FROM pts
 UNION ALL SELECT model, 0, 0.0, 0.0 FROM pts GROUP BY model
-UNION ALL SELECT model, max(point) + 1, 1.0, 1.0 FROM pts GROUP BY model
 """
 
 

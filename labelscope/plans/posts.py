@@ -348,14 +348,19 @@ def posts_feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen_features(features_of(spark, data_dir), NUMERIC_FEATURES)
 
 
+def leakfree_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post features with the owner's posts closed before each post's creation.
+
+    The base features feed three branches of the prior-count plan; they are
+    materialised once instead of measuring every body three times.
+    """
+    shared_dir(spark)
+    return prior_closed_counts(base_features(kept_posts(posts(spark, data_dir))).checkpoint(eager=True))
+
+
 def posts_leakfree_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screening with the closed count restricted to posts closed before creation."""
-    kept = kept_posts(posts(spark, data_dir))
-    shared_dir(spark)
-    # The base features feed three branches of the prior-count plan; they
-    # are materialised once instead of re-measuring every body three times.
-    rows = prior_closed_counts(base_features(kept).checkpoint(eager=True))
-    return screen_features(rows, LEAKFREE_FEATURES)
+    return screen_features(leakfree_rows(spark, data_dir), LEAKFREE_FEATURES)
 
 
 def _report_confusion(scored: DataFrame, predicted: F.Column) -> DataFrame:
@@ -367,9 +372,9 @@ def _report_confusion(scored: DataFrame, predicted: F.Column) -> DataFrame:
     )
 
 
-def posts_logistic_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpenalised logistic fit without intercept: weights, counts at 0.5, ROC area."""
-    vec = vectors(features_of(spark, data_dir)).persist()
+def _logistic_summary(vec: DataFrame) -> DataFrame:
+    """One row: the weights of an unpenalised fit without intercept, counts at 0.5 and ROC area."""
+    vec = vec.persist()
     w = fit_logistic(vec, len(NUMERIC_FEATURES))[()]
     scored = vec.withColumn("p", sigmoid(dot(F.col("features"), literal_vector(w))))
     counts = _report_confusion(scored, F.col("p") > 0.5)
@@ -381,6 +386,43 @@ def posts_logistic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def posts_logistic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpenalised logistic fit without intercept: weights, counts at 0.5, ROC area."""
+    return _logistic_summary(vectors(features_of(spark, data_dir)))
+
+
+def posts_leakfree_logistic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic report with only earlier closings counted, and how much area that costs.
+
+    The owner's closed posts over the whole history include the post itself, so
+    that count gives part of the label away; ``leak_gain`` is what the ROC area
+    owes to it.
+    """
+    report = _logistic_summary(vectors(leakfree_rows(spark, data_dir), LEAKFREE_FEATURES))
+    whole = posts_logistic_report(spark, data_dir).select(F.col("auc").alias("auc_whole_history"))
+    both = report.withColumn("_k", F.lit(0)).join(whole.withColumn("_k", F.lit(0)), "_k").drop("_k")
+    return both.withColumn("leak_gain", F.col("auc_whole_history") - F.col("auc"))
+
+
+def posts_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of each two numeric features within each class.
+
+    Null where a feature has a single value in the class. All pairs come from
+    one aggregation.
+    """
+    pairs = [(a, b) for i, a in enumerate(NUMERIC_FEATURES) for b in NUMERIC_FEATURES[i + 1 :]]
+    rows = features_of(spark, data_dir).select("label", *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES])
+    varies = {c: F.min(c) < F.max(c) for c in NUMERIC_FEATURES}
+    entries = [
+        F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.when(varies[a] & varies[b], F.corr(a, b)).alias("r"))
+        for a, b in pairs
+    ]
+    classes = rows.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.array(*entries).alias("pairs"))
+    return classes.select(F.col("label").cast("int").alias("label"), "n", F.inline("pairs")).select(
+        "label", "feature_a", "feature_b", "n", "r"
+    )
+
+
 def posts_svm_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear SVM by 100 full-batch subgradient steps, with margin and label summaries."""
     vec = vectors(features_of(spark, data_dir)).persist()

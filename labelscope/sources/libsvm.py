@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUMBER = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
-_PAIR = rf"^\d+:{NUMBER}$"
-_LABEL = rf"^{NUMBER}$"
+_PAIR = rf"^\d+:{NUMBER}\z"
+_LABEL = rf"^{NUMBER}\z"
 
 
 def width_expr(dataset: Column, widths: Mapping[str, int]) -> Column:
@@ -92,11 +92,3 @@ def dense_text_line(label: Column, features: Column) -> Column:
     return F.concat(
         number_text(label), F.lit("   "), F.array_join(F.transform(features, number_text), " ")
     )
-
-
-def read_libsvm(spark, path: str, num_features: int) -> DataFrame:
-    """Read LibSVM files as ``label double, features array<double>``."""
-    from pyspark.ml.functions import vector_to_array
-
-    df = spark.read.format("libsvm").option("numFeatures", num_features).load(path)
-    return df.select("label", vector_to_array("features").alias("features"))

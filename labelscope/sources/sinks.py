@@ -15,17 +15,3 @@ def write_lines(df: DataFrame, path: str, column: str = "line") -> str:
     """Write one text line per row from the string column ``column``."""
     df.select(column).write.mode("errorifexists").text(path)
     return path
-
-
-def write_csv(df: DataFrame, path: str, header: bool = False) -> str:
-    """Write ``df`` as CSV, quoting only fields that need it."""
-    (
-        df.write.mode("errorifexists")
-        .option("header", str(header).lower())
-        .option("quoteAll", "false")
-        .option("escape", '"')
-        .option("emptyValue", "")
-        .option("nullValue", "")
-        .csv(path)
-    )
-    return path

@@ -49,7 +49,7 @@ def owner_counts_stream(
 
 
 # A time of day exactly as exported: yyyy-MM-dd HH:mm:ss.
-INCIDENT_TIME = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
+INCIDENT_TIME = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)\z"
 
 
 def incident_timestamp(c: str = "occurred_at") -> F.Column:

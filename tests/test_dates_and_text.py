@@ -18,6 +18,8 @@ CASES = [
     (" 2011-02-03", None),
     ("2011-02-03 UTC", None),
     ("n/a", None),
+    ("2020-01-01\n", None),
+    ("01/02/2020 12:00:00\n", None),
     ("1/2/2020 12:00:00", None),
     ("01/02/2020 24:00:00", None),
     (None, None),

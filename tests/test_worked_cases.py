@@ -63,7 +63,7 @@ def test_u_matches_brute_force_pair_count(spark):
 
 def test_roc_points_exact(spark, ranked):
     pts = sorted((r.point, r.fpr, r.tpr) for r in roc_curve(ranked, "value", "positive", bins=0).collect())
-    expected = [(0, 0, 0), (1, 0, 1 / 3), (2, 1 / 3, 2 / 3), (3, 2 / 3, 1), (4, 1, 1), (5, 1, 1)]
+    expected = [(0, 0, 0), (1, 0, 1 / 3), (2, 1 / 3, 2 / 3), (3, 2 / 3, 1), (4, 1, 1)]
     assert [p[0] for p in pts] == [e[0] for e in expected]
     for (_, f, t), (_, ef, et) in zip(pts, expected):
         assert f == pytest.approx(ef) and t == pytest.approx(et)
