@@ -23,11 +23,11 @@ def keep(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-FILTER_BITS = 1 << 26
+FILTER_BITS = 1 << 24
 
 
 def bit_filter(values: DataFrame, column: str) -> np.ndarray:
-    """A bitmap of fixed size (8 MB) of the low 26 bits of all values of a long column.
+    """A bitmap of fixed size (2 MB) of the low 24 bits of all values of a long column.
 
     Tasks use it to leave out rows before a shuffle. It never misses a value;
     others pass by chance, more of them the more values there are, so a join
