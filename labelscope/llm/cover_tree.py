@@ -14,8 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-LEAF = 32
+#: A node is split only into groups that hold this many points on average.
+LEAF = 256
 SHRINK = 1.4
+#: Points of either side whose products are computed at once.
+TILE = 1024
 
 
 @dataclass
@@ -33,7 +36,11 @@ class CoverTree:
 
     @classmethod
     def build(cls, ids: np.ndarray, points: np.ndarray) -> CoverTree:
-        """Cut nodes into children breadth first until they hold at most 32 points or one place."""
+        """Cut nodes into children breadth first while their points form groups.
+
+        Points that lie far apart would need nearly a node each, which prunes
+        nothing; they stay together in one leaf, in the order of their ids.
+        """
         order = np.arange(len(ids))
         real = points.astype(np.float64)
         nodes = [[0, 0, len(ids), 0, 0]]
@@ -45,14 +52,18 @@ class CoverTree:
             away = np.sqrt(((real[rows] - centres[at]) ** 2).sum(1))
             radii[at] = float(away.max())
             nodes[at][3] = nodes[at][4] = len(nodes)
-            if len(rows) > LEAF and radii[at] > 0:
-                cover, nearest, heads = radii[at] / SHRINK, np.zeros(len(rows), np.int64), [centres[at]]
-                while away.max() > cover:
+            cover, nearest, heads = radii[at] / SHRINK, np.zeros(len(rows), np.int64), [centres[at]]
+            most = len(rows) // LEAF if radii[at] > 0 else 0
+            if most > 1:
+                while away.max() > cover and len(heads) <= most:
                     head = real[rows[int(np.argmax(away))]]
                     new = np.sqrt(((real[rows] - head) ** 2).sum(1))
                     closer = new < away
                     away[closer], nearest[closer] = new[closer], len(heads)
                     heads.append(head)
+            if not 1 < len(heads) <= most:
+                order[start:stop] = rows[np.argsort(ids[rows], kind="stable")]
+            else:
                 order[start:stop] = rows[np.argsort(nearest, kind="stable")]
                 sizes = np.bincount(nearest, minlength=len(heads))
                 for head, size in zip(heads, sizes):
@@ -84,6 +95,29 @@ def _bounds(queries: CoverTree, data: CoverTree, q: np.ndarray, d: np.ndarray) -
     return bound + 1e-9 * np.abs(bound) + 1e-3
 
 
+def _merge(best: np.ndarray, found: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+    """Bring scored points, in the order of their ids, into the best ``k`` of each row, in place.
+
+    At most k points of a row that tie for its last place are looked at, those
+    with the smallest ids, so many equal vectors cost no more than others.
+    """
+    k = best.shape[1]
+    rows = np.flatnonzero((scores >= best[:, -1:]).any(1))
+    if not len(rows):
+        return
+    scores, least = scores[rows], best[rows, -1]
+    if scores.shape[1] > k:
+        least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k])
+    tied = scores == least[:, None]
+    row, column = np.nonzero((scores > least[:, None]) | (tied & (np.cumsum(tied, 1) <= k)))
+    owner = np.concatenate([np.repeat(np.arange(len(rows)), k), row])
+    values = np.concatenate([best[rows].ravel(), scores[row, column].astype(np.int64)])
+    names = np.concatenate([found[rows].ravel(), ids[column]])
+    order = np.lexsort((names, ~values, owner))
+    top = order[np.searchsorted(owner[order], np.arange(len(rows)))[:, None] + np.arange(k)]
+    best[rows], found[rows] = values[top], names[top]
+
+
 def search(queries: CoverTree, data: CoverTree, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Best ``k`` data ids and scores of each query, best first, ties to the smaller id.
 
@@ -109,14 +143,13 @@ def search(queries: CoverTree, data: CoverTree, k: int) -> tuple[np.ndarray, np.
         elif len(below_d):
             pairs = np.full(len(below_d), q), below_d
         else:
-            points = slice(data.start[d], data.stop[d])
-            scores = (left[rows] @ right[points].T).astype(np.int64)
-            ids = np.broadcast_to(data.ids[points], scores.shape)
-            own = ids == queries.ids[rows, None]
-            scores = np.concatenate([best[rows], np.where(own, lowest, scores)], 1)
-            ids = np.concatenate([found[rows], np.where(own, np.iinfo(np.int64).max, ids)], 1)
-            order = np.lexsort((ids, -scores.astype(exact)), axis=-1)[:, :k]
-            best[rows], found[rows] = np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
+            for i in range(queries.start[q], queries.stop[q], TILE):
+                some = slice(i, min(i + TILE, queries.stop[q]))
+                for j in range(data.start[d], data.stop[d], TILE):
+                    points = slice(j, min(j + TILE, data.stop[d]))
+                    scores = left[some] @ right[points].T
+                    scores[queries.ids[some, None] == data.ids[points]] = lowest
+                    _merge(best[some], found[some], scores, data.ids[points])
             continue
         bounds = _bounds(queries, data, *pairs)
         stack.extend((float(bounds[i]), int(pairs[0][i]), int(pairs[1][i])) for i in np.argsort(bounds))

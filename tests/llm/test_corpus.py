@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from labelscope.llm import fixity, html_text, language, packing, quality, quotations, set_join, sharding, vector_search, word_bpe
+from labelscope.llm import cover_tree, fixity, html_text, language, packing, quality, quotations, set_join, sharding, vector_search, word_bpe
 
 WORDS = "amber basin cedar delta ember fjord grove haven inlet jetty knoll ledge marsh notch oasis plain quarry ridge shoal tarn".split()
 ODD = [None, "", " \n\t", "one", "A b", "\x1c x", "é ́ 漢字 🙂", "a  b\n\n c ", "<|endoftext|> x", "it's 's"]
@@ -131,6 +131,25 @@ def test_best_inner_products_equal_brute_force(spark):
         assert [got[q, k + 1] for k in range(5)] == [(i, -s) for s, i in best]
 
 
+@pytest.mark.parametrize("kind", ["spread", "grouped", "copies"])
+def test_tree_search_equals_brute_force(kind):
+    draw = np.random.default_rng(5)
+    points = draw.integers(-300, 300, (3000, 12))
+    if kind == "grouped":
+        points = draw.integers(-5000, 5000, (6, 12))[draw.integers(0, 6, 3000)] + points // 30
+    if kind == "copies":
+        points[draw.random(3000) < 0.4] = 200
+    ids = draw.permutation(3000)
+    queries = ids % 9 == 0
+    tree, data = cover_tree.CoverTree.build(ids[queries], points[queries]), cover_tree.CoverTree.build(ids, points)
+    assert (len(data.start) > 1) == (kind != "spread")
+    found, best = cover_tree.search(tree, data, 5)
+    scores = tree.points @ points.T
+    for i, query in enumerate(tree.ids):
+        expected = [(-s, n) for s, n in sorted(zip(-scores[i], ids)) if n != query][:5]
+        assert list(zip(best[i], found[i])) == expected
+
+
 def test_fixity_audit_finds_each_damaged_record(spark):
     schema = "file long, offset long, record_id long, payload string"
     rows = [(f, o * 1000, f * 100 + o, f"record {o}") for f in range(3) for o in range(100)]
