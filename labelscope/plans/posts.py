@@ -34,6 +34,7 @@ from labelscope.operators.roc import roc_auc
 from labelscope.operators.stats import standardize
 from labelscope.operators.validation import keyed_split
 from labelscope.session import output_dir, shared_dir
+from labelscope.sources.keyed_table import applied_batches, commit, latest, upsert
 from labelscope.sources.libsvm import libsvm_dense_line
 from labelscope.sources.sinks import write_lines, write_table
 from labelscope.sources.tables import read_table, with_row_key
@@ -582,41 +583,25 @@ def posts_topic_vectors(
     return attach_topic_scores(feature_rows(kept).select("_row", *FEATURE_COLUMNS), weights)
 
 
-def arrival_order(df: DataFrame, batch: int = 0) -> F.Column:
-    """Arrival key of each raw row: batch number, then file and row position.
-
-    Built from the Parquet row index, so it follows table order whatever the
-    split into tasks.
-    """
-    return F.struct(
-        F.lit(batch).alias("batch"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.row_index").alias("row"),
-    )
-
-
-def upsert_posts(spark: SparkSession, table: str, rows: DataFrame, batch_id: str) -> DataFrame:
-    """Merge raw post rows into the keyed table at ``table`` (last row per post wins)."""
-    from labelscope.sources.keyed_table import upsert
-
-    return upsert(spark, table, rows, ["post_id"], "_arrival", batch_id)
-
-
 def posts_latest_upsert(
     spark: SparkSession, data_dir: str, table: str | None = None
 ) -> DataFrame:
     """Keyed table of posts where a later row for a post replaces the earlier one.
 
-    Rows are applied in table order; exact repeats collapse. The merge is
-    recorded under the input's path, so applying the same input again leaves
-    the table unchanged.
+    Within one run rows count in table order, by file and row position; a later
+    run's rows replace those of earlier runs. Each file is applied once, known
+    by its path and time of change, so the same input again leaves the table
+    unchanged while files added to a known folder are merged.
     """
     raw = posts(spark, data_dir)
-    cols = raw.columns
     table = table or output_dir(spark, "posts_latest_upsert") + "/table"
-    rows = raw.withColumn("_arrival", arrival_order(raw))
-    merged = upsert_posts(spark, table, rows, f"posts@{data_dir}")
-    return merged.select(*cols)
+    path, changed = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    rows = raw.select(
+        "*",
+        F.struct(path.alias("file"), F.col("_metadata.row_index").alias("row")).alias("_arrival"),
+        F.concat_ws("@", path, F.unix_micros(changed)).alias("_file"),
+    )
+    return upsert(spark, table, rows, ["post_id"], "_arrival", source="_file").select(*raw.columns)
 
 
 INCREMENTAL_COLUMNS = ["owner_id", *FEATURE_COLUMNS]
@@ -632,8 +617,6 @@ def apply_post_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id
     each application commits a new table version, so a stop half-way loses
     nothing.
     """
-    from labelscope.sources.keyed_table import applied_batches, commit, latest
-
     version, current, note = latest(spark, table)
     done = applied_batches(note)
     if batch_id in done:

@@ -110,30 +110,46 @@ def applied_batches(note: dict) -> set[str]:
     return set(note.get("batches", []))
 
 
+def _pending(
+    updates: DataFrame, batch_id: str | None, source: str | None, done: set[str]
+) -> tuple[DataFrame, set[str]]:
+    """Rows of batches that are not ``done``, and the ids of those batches."""
+    if source is None:
+        return updates, {batch_id} - done
+    new = {row[0] for row in updates.select(source).distinct().collect()} - done
+    return updates.filter(F.col(source).isin(sorted(new))).drop(source), new
+
+
 def upsert(
     spark: SparkSession,
     table: str,
     updates: DataFrame,
     keys: Sequence[str],
     order: str,
-    batch_id: str,
+    batch_id: str | None = None,
+    source: str | None = None,
 ) -> DataFrame:
-    """Merge ``updates`` into ``table``: per key, the row with the largest ``order`` wins.
-
-    ``order`` must grow with arrival (later batches and later rows larger)
-    and is kept as a column. A batch already recorded in the latest version
-    is not applied again, so a rerun after a stop neither loses nor
-    duplicates rows. Returns the table after the merge.
+    """Merge ``updates`` into ``table``: they replace stored rows with the same keys.
+
+    Among the updates of one key the row with the largest ``order`` wins. The
+    batch is named by ``batch_id``, or row by row by the column ``source``, such
+    as the file that a row came from. Batches that the latest version includes
+    are not applied again, so a rerun after a stop neither loses nor duplicates
+    rows, and new files in a known folder are taken up. Returns the table after
+    the merge.
     """
     version, current, note = latest(spark, table)
     done = applied_batches(note)
-    if batch_id in done:
+    updates, new = _pending(updates, batch_id, source, done)
+    if current is not None and not new:
         return current
-    merged = updates if current is None else current.unionByName(updates)
-    cols = [c for c in merged.columns if c not in keys]
-    winners = merged.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_w"))
+    merged = updates.withColumn("_new", F.lit(1))
+    if current is not None:
+        merged = current.withColumn("_new", F.lit(0)).unionByName(merged)
+    cols = [c for c in updates.columns if c not in keys]
+    winners = merged.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct("_new", order)).alias("_w"))
     result = winners.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in cols])
-    return commit(spark, table, result, version + 1, {"batches": sorted(done | {batch_id})})
+    return commit(spark, table, result, version + 1, {"batches": sorted(done | new)})
 
 
 def merge_sum(
@@ -142,19 +158,21 @@ def merge_sum(
     updates: DataFrame,
     keys: Sequence[str],
     sums: Sequence[str],
-    batch_id: str,
+    batch_id: str | None = None,
+    source: str | None = None,
 ) -> DataFrame:
     """Add the ``sums`` of ``updates`` into ``table`` per key, once per batch.
 
-    Used for counters kept outside a streaming query: a micro-batch that is
-    replayed after a failure finds its id in the latest note and is skipped.
+    Batches are named as in :func:`upsert`. With ``source`` naming each row's
+    file, no file counts twice, whichever stream or checkpoint brings it.
     """
     version, current, note = latest(spark, table)
     done = applied_batches(note)
-    if batch_id in done:
+    updates, new = _pending(updates, batch_id, source, done)
+    if current is not None and not new:
         return current
     merged = updates.select(*keys, *sums)
     if current is not None:
         merged = current.unionByName(merged)
     result = merged.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-    return commit(spark, table, result, version + 1, {"batches": sorted(done | {batch_id})})
+    return commit(spark, table, result, version + 1, {"batches": sorted(done | new)})

@@ -20,9 +20,22 @@ def _run(query_writer, checkpoint: str) -> None:
         raise q.exception()
 
 
+def _new_files(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
+    """Stream of the rows of arriving files, with the path of each row's file as ``_file``."""
+    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    return rows.select("*", F.col("_metadata.file_path").alias("_file"))
+
+
 def _upsert_each_batch(spark: SparkSession, table: str, keys: list[str]):
+    """Replace the stored rows of keys that a batch changed.
+
+    Batch numbers start again with each checkpoint, so they count together with
+    the id that the stream keeps in its checkpoint.
+    """
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, table, batch.withColumn("_order", F.lit(batch_id)), keys, "_order", f"b{batch_id}")
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        upsert(spark, table, batch.withColumn("_order", F.lit(batch_id)), keys, "_order", f"{stream}/{batch_id}")
 
     return apply
 
@@ -33,18 +46,18 @@ def owner_counts_stream(
 ) -> DataFrame:
     """Per-owner post and closed-post counts over a stream of raw post files.
 
-    Rows failing validation are dropped; repeats count. The aggregation state
-    lives in the checkpoint and each micro-batch upserts the owners it
-    changed into the keyed table at ``table``.
+    Rows failing validation are dropped; repeats count. Each micro-batch adds
+    its counts to the keyed table at ``table``, where every file counts once.
     """
-    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    counts = kept_posts(rows).groupBy("owner_id").agg(
-        F.count(F.lit(1)).alias("n_posts"), F.sum(closed_label()).cast("long").alias("closed_count")
-    )
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        _upsert_each_batch(spark, table, ["owner_id"])
-    )
-    _run(writer, checkpoint)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("_file", "owner_id").agg(
+            F.count(F.lit(1)).alias("n_posts"), F.sum(closed_label()).cast("long").alias("closed_count")
+        )
+        merge_sum(spark, table, counts, ["owner_id"], ["n_posts", "closed_count"], source="_file")
+
+    rows = kept_posts(_new_files(spark, source, schema, files_per_batch))
+    _run(rows.writeStream.foreachBatch(apply), checkpoint)
     return latest(spark, table)[1].select("owner_id", "n_posts", "closed_count")
 
 
@@ -68,7 +81,8 @@ def incidents_hourly_stream(
     """Distinct reports per district and hour over a stream of incident files.
 
     Reports are deduplicated on incident_id in streaming state with no
-    watermark, so a report arriving years late still counts exactly once.
+    watermark, so a report arriving years late still counts exactly once. A new
+    checkpoint counts the source anew and replaces the stored counts.
     """
     rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     timed = rows.withColumn("_ts", incident_timestamp()).filter(F.col("_ts").isNotNull())
@@ -87,16 +101,17 @@ def token_counts_stream(
     spark: SparkSession, source: str, schema: T.StructType, table: str, checkpoint: str,
     files_per_batch: int = 1,
 ) -> DataFrame:
-    """Ingredient token counts over a stream of recipe files."""
-    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    tokens = rows.select(F.explode("ingredients").alias("token")).filter(
+    """Ingredient token counts over a stream of recipe files, every file counted once."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("_file", "token").agg(F.count(F.lit(1)).alias("n"))
+        merge_sum(spark, table, counts, ["token"], ["n"], source="_file")
+
+    rows = _new_files(spark, source, schema, files_per_batch)
+    tokens = rows.select("_file", F.explode("ingredients").alias("token")).filter(
         F.col("token").isNotNull() & (F.col("token") != "")
     )
-    counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        _upsert_each_batch(spark, table, ["token"])
-    )
-    _run(writer, checkpoint)
+    _run(tokens.writeStream.foreachBatch(apply), checkpoint)
     return latest(spark, table)[1].select("token", "n")
 
 
@@ -112,22 +127,22 @@ def model_auc_stream(
     """
     from labelscope.plans.model_scores import hard_prediction
 
-    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    rows = _new_files(spark, source, schema, files_per_batch)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         used = batch.filter(F.col("label").isNotNull() & usable("score")).withColumn(
             "positive", truncated_is_one("label")
         )
-        counts = used.groupBy("model", "score").agg(
+        counts = used.groupBy("_file", "model", "score").agg(
             F.count_if("positive").cast("long").alias("_p"),
             F.count_if(~F.col("positive")).cast("long").alias("_q"),
         )
-        merge_sum(spark, f"{tables}/score_counts", counts, ["model", "score"], ["_p", "_q"], f"b{batch_id}")
+        merge_sum(spark, f"{tables}/score_counts", counts, ["model", "score"], ["_p", "_q"], source="_file")
         conf = confusion_counts(
-            used.select("model", hard_prediction().alias("pred"), F.col("positive").alias("act")),
-            "pred", "act", by=["model"],
+            used.select("_file", "model", hard_prediction().alias("pred"), F.col("positive").alias("act")),
+            "pred", "act", by=["_file", "model"],
         )
-        merge_sum(spark, f"{tables}/confusion", conf, ["model"], ["tp", "fp", "fn", "tn"], f"b{batch_id}")
+        merge_sum(spark, f"{tables}/confusion", conf, ["model"], ["tp", "fp", "fn", "tn"], source="_file")
 
     _run(rows.writeStream.foreachBatch(apply), checkpoint)
     counts = latest(spark, f"{tables}/score_counts")[1]
