@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,24 +50,56 @@ def passes(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (bits[slot >> 6] >> (slot & 63)) & 1 == 1
 
 
+FOREST_PAIRS = 1_000_000
+
+
+def _hang_on_least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace up to a million pairs at a time by as few: every node with the least node that they lead to."""
+
+    def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        pairs = pa.Table.from_batches(held)
+        nodes, at = np.unique(np.concatenate([pairs["a"].to_numpy(), pairs["b"].to_numpy()]), return_inverse=True)
+        a, b = at[: len(pairs)], at[len(pairs) :]
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            least = np.minimum(root[a], root[b])
+            np.minimum.at(root, root[a], least)
+            np.minimum.at(root, root[b], least)
+            while (root[root] != root).any():
+                root = root[root]
+        hung = np.flatnonzero(root != np.arange(len(nodes)))
+        return pa.record_batch([nodes[hung], nodes[root[hung]]], ["a", "b"])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= FOREST_PAIRS:
+            yield stars(held)
+            held = []
+    if held:
+        yield stars(held)
+
+
+def _unsettled(pairs: DataFrame) -> int:
+    """Number of nodes that hang on two others, or hang on one while others hang on them."""
+    ends = pairs.selectExpr("inline(array(struct(a AS node, 1 AS hangs), struct(b AS node, 0 AS hangs)))")
+    nodes = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.min("hangs").alias("least"))
+    return nodes.filter("hangs > 1 or hangs = 1 and least = 0").count()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of (a, b) pairs of longs: (node, component), its least node.
 
-    Alternates two steps that hang every node's neighbours on its least
-    neighbour, until nothing changes. Both only join and group pairs, so a node
-    with very many neighbours is spread like any other rows. Each step's pairs
-    are stored, which keeps plans short. Nodes without a pair to another node
-    are not in the result.
+    Each task shortens the pairs that it reads, then two steps hang every node's
+    neighbours on its least neighbour. This repeats until each node hangs on its
+    component's least one directly. Both steps only join and group pairs,
+    so a node with very many neighbours is spread like any other rows. Each
+    step's pairs are stored, which keeps plans short. Nodes without a pair to
+    another node are not in the result.
     """
-    pairs = keep(edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
-    while True:
-        digest = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if digest == state or not digest[0]:
-            return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            )
-        state = digest
+    pairs = keep(edges.filter("a <> b").select("a", "b").mapInArrow(_hang_on_least, "a long, b long").distinct())
+    while _unsettled(pairs):
+        pairs = pairs.mapInArrow(_hang_on_least, "a long, b long")
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         hung = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
@@ -76,3 +110,6 @@ def components(edges: DataFrame) -> DataFrame:
             joined.filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
             .unionByName(least.select("a", F.col("low").alias("b"))).distinct()
         )
+    return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    )
