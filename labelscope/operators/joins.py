@@ -1,4 +1,4 @@
-"""Joins of per-key aggregates back to rows that stay balanced under skew."""
+"""Joins of per-key values back to rows that stay balanced under skew."""
 
 from __future__ import annotations
 
@@ -7,35 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 1_000_000
+SALTS = 32
 
 
-def attach_key_totals(
-    rows: DataFrame,
-    totals: DataFrame,
-    keys: Sequence[str],
-    size_col: str,
-    hot_rows: int = HOT_KEY_ROWS,
-) -> DataFrame:
-    """Inner-join per-key ``totals`` to ``rows`` without one task per hot key.
+def attach_by_key(rows: DataFrame, values: DataFrame, keys: Sequence[str], salts: int = SALTS) -> DataFrame:
+    """Inner-join ``values``, one narrow row per key, to ``rows`` without one task per hot key.
 
-    ``totals`` has one row per key and ``size_col`` counts that key's rows.
-    Keys with at least ``hot_rows`` rows are few by construction (at most
-    total rows / hot_rows of them), so their totals are broadcast and joined
-    where the rows already are. Only the remaining keys, each smaller than
-    ``hot_rows``, go through a shuffle join, after the hot rows have been set
-    aside. One author owning a third of all posts therefore costs no more
-    than any other share of the data.
+    Every key's rows are spread over ``salts`` parts by a hash of their other
+    columns, and every row of ``values`` is repeated once per part. One author
+    owning a third of all posts is then joined in that many tasks, each of which
+    Spark can split further at run time.
     """
-    keys = list(keys)
-    hot = totals.filter(F.col(size_col) >= hot_rows)
-    cold = totals.filter(F.col(size_col) < hot_rows)
-    marker = "_hot_key"
-    marked = rows.join(
-        F.broadcast(hot.select(*keys).withColumn(marker, F.lit(True))), keys, "left"
-    )
-    hot_rows_df = marked.filter(F.col(marker).isNotNull()).drop(marker).join(
-        F.broadcast(hot), keys, "inner"
-    )
-    cold_rows_df = marked.filter(F.col(marker).isNull()).drop(marker).join(cold, keys, "inner")
-    return hot_rows_df.unionByName(cold_rows_df)
+    salt = "_salt"
+    spread = rows.withColumn(salt, F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int"))
+    repeated = values.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return spread.join(repeated, [*keys, salt]).drop(salt)

@@ -1,46 +1,23 @@
 """Running totals and row positions in a global order, without a single task.
 
 A window ordered over a whole table (or over one large group) runs in one
-task. Here the order keys of each large group are first cut into ranges by
-approximate quantiles; a window runs per (group, range), and per-range
-totals, which are few, give each range its offset. Range boundaries only
-affect balance, never the result, because equal keys always fall in the
-same range.
+task. Here the rows are first dealt into ranges of (group, order key), as many
+as the session has shuffle partitions, and stored so that the ranges stay as
+they are. A window runs within each range; a group that goes on from one range
+to the next carries its total so far, which is one row per range.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-DEFAULT_BUCKETS = 64
-_GROUP = "_rt_group"
-_BUCKET = "_rt_bucket"
-_BOUNDS = "_rt_bounds"
-_KEY = "_rt_key"
 
+from labelscope.session import shared_dir
 
-def _numeric_key(df: DataFrame, order_col: str) -> Column:
-    """A numeric stand-in for ``order_col`` that never reverses its order.
-
-    Numbers and times map to themselves. Strings map to their first seven
-    UTF-8 bytes read as one integer, which respects Spark's binary (code
-    point) string order; ties of the stand-in only coarsen the ranges.
-    """
-    dtype = df.schema[order_col].dataType
-    c = F.col(order_col)
-    if isinstance(dtype, T.StringType):
-        head = F.hex(F.substring(F.encode(c, "UTF-8"), 1, 7))
-        return F.conv(F.rpad(head, 14, "0"), 16, 10).cast("long")
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
-        return F.unix_micros(c.cast("timestamp"))
-    return c.cast("double")
-
-
-HOT_GROUP_ROWS = 1_000_000
+_RANGE = "_rt_range"
+_GROUP = "_rt_group"
 
 
 def running_totals(
@@ -50,8 +27,6 @@ def running_totals(
     by: Sequence[str] = (),
     descending: bool = False,
     inclusive: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
-    hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Add, per row, totals of other rows of its group that come before it.
 
@@ -62,100 +37,46 @@ def running_totals(
     in ascending order or descending when ``descending``. Totals are 0 when
     nothing comes before.
 
-    Groups with fewer than ``hot_rows`` rows are summed by one window task
-    each. Larger groups, at most rows / ``hot_rows`` of them, are cut into
-    ``buckets`` ranges by approximate quantiles; their bounds and per-range
-    offsets are small tables joined by broadcast, so no join or window ever
-    gathers a hot group in one task.
+    ``df`` is computed when this is called and stored in the checkpoint folder,
+    since a range computed anew could have other bounds.
     """
     by = list(by)
-    keys = by if by else [_GROUP]
-    base = df if by else df.withColumn(_GROUP, F.lit(0))
-    base = base.withColumn(_KEY, _numeric_key(base, order_col))
-
-    sizes = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rt_n"))
-    hot = sizes.filter(F.col("_rt_n") >= hot_rows).select(*keys)
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = (
-        base.join(F.broadcast(hot), keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.array_distinct(F.percentile_approx(_KEY, probs, 10000)).alias(_BOUNDS))
-    )
-    if descending:
-        ranked = F.size(F.filter(F.col(_BOUNDS), lambda b: b > F.col(_KEY)))
-    else:
-        ranked = F.size(F.filter(F.col(_BOUNDS), lambda b: b < F.col(_KEY)))
-    staged = (
-        base.join(F.broadcast(bounds), keys, "left")
-        .withColumn("_rt_hot", F.col(_BOUNDS).isNotNull())
-        .withColumn(_BUCKET, F.when(F.col("_rt_hot"), ranked).otherwise(F.lit(0)))
-        .drop(_BOUNDS, _KEY)
-    )
-
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    group = F.struct(F.lit(0).alias("_"), *by)
+    shared_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*by, order).withColumn(_RANGE, F.spark_partition_id()).checkpoint()
+
     upper = Window.currentRow if inclusive else -1
-    in_bucket = (
-        Window.partitionBy(*keys, _BUCKET)
-        .orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, upper)
-    )
-    staged = staged.select(
-        "*",
-        *[
-            F.coalesce(F.sum(src).over(in_bucket), F.lit(0)).alias(f"_rt_local_{out}")
-            for out, src in sums.items()
-        ],
+    within = Window.partitionBy(_RANGE, *by).orderBy(order).rowsBetween(Window.unboundedPreceding, upper)
+    local = ranged.select(
+        "*", *[F.coalesce(F.sum(src).over(within), F.lit(0)).alias(f"_rt_local_{out}") for out, src in sums.items()]
     )
 
-    # Only hot groups span several ranges; their per-range totals and
-    # offsets have at most (hot groups x buckets) rows.
-    totals = staged.filter("_rt_hot").groupBy(*keys, _BUCKET).agg(
-        *[F.sum(src).alias(f"_rt_tot_{out}") for out, src in sums.items()]
-    )
-    before = (
-        Window.partitionBy(*keys)
-        .orderBy(F.col(_BUCKET))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = totals.select(
-        *keys,
-        _BUCKET,
+    # Only the first group of a range can have begun in an earlier one, so at
+    # most one row per range is broadcast.
+    totals = ranged.groupBy(_RANGE, *by).agg(*[F.sum(src).alias(f"_rt_sum_{out}") for out, src in sums.items()])
+    earlier = Window.partitionBy(*by).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(
+        _RANGE,
+        group.alias(_GROUP),
+        F.count(F.lit(1)).over(earlier).alias("_rt_ranges"),
+        *[F.coalesce(F.sum(f"_rt_sum_{out}").over(earlier), F.lit(0)).alias(f"_rt_carried_{out}") for out in sums],
+    ).filter("_rt_ranges > 0")
+    goes_on = group.eqNullSafe(F.col(_GROUP))
+    return local.join(F.broadcast(carried), _RANGE, "left").select(
+        *df.columns,
         *[
-            F.coalesce(F.sum(f"_rt_tot_{out}").over(before), F.lit(0)).alias(f"_rt_off_{out}")
+            (F.when(goes_on, F.col(f"_rt_carried_{out}")).otherwise(F.lit(0)) + F.col(f"_rt_local_{out}")).alias(out)
             for out in sums
         ],
     )
-    result = staged.join(F.broadcast(offsets), [*keys, _BUCKET], "left")
-    result = result.select(
-        *[c for c in staged.columns if not c.startswith("_rt_") and c != _BUCKET],
-        *[
-            (F.coalesce(F.col(f"_rt_off_{out}"), F.lit(0)) + F.col(f"_rt_local_{out}")).alias(out)
-            for out in sums
-        ],
-    )
-    return result.drop(_GROUP) if not by else result
 
 
-def with_row_index(
-    df: DataFrame,
-    order_col: str,
-    by: Sequence[str] = (),
-    name: str = "idx",
-    buckets: int = DEFAULT_BUCKETS,
-    hot_rows: int = HOT_GROUP_ROWS,
-) -> DataFrame:
+def with_row_index(df: DataFrame, order_col: str, by: Sequence[str] = (), name: str = "idx") -> DataFrame:
     """Gap-free 0-based position of each row by ``order_col`` within ``by``.
 
     ``order_col`` must be unique within each group. The position is the
     number of rows of the group with a smaller key.
     """
     one = "_rt_one"
-    out = running_totals(
-        df.withColumn(one, F.lit(1).cast("long")),
-        order_col,
-        {name: one},
-        by=by,
-        buckets=buckets,
-        hot_rows=hot_rows,
-    )
-    return out.drop(one)
+    return running_totals(df.withColumn(one, F.lit(1).cast("long")), order_col, {name: one}, by=by).drop(one)

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labelscope.operators.joins import attach_by_key
 from labelscope.operators.prefix import running_totals
 
 _WIDE = "decimal(38,0)"
@@ -143,7 +144,7 @@ def midranks(
         value,
         (F.col("_b") + (F.col("_t") + 1) / 2.0).alias(name),
     )
-    ranked_rows = df.filter(ok).join(ranked, [*by, value], "inner")
+    ranked_rows = attach_by_key(df.filter(ok), ranked, [*by, value])
     unranked = df.filter(F.coalesce(~ok, F.lit(True))).withColumn(
         name, F.lit(None).cast("double")
     )

@@ -201,7 +201,8 @@ def standardize(
 
     Statistics come from ``stats`` (as returned by :func:`column_stats`) or
     from ``df`` itself. A position with sd 0 (or undefined) becomes 0. The
-    per-group arrays are width-sized, so Spark broadcasts them by size.
+    groups are few and their arrays as wide as one vector, so they are broadcast
+    and no group's vectors are gathered in one task.
     """
     by = list(by)
     stats = stats if stats is not None else column_stats(df, by, features)
@@ -213,7 +214,7 @@ def standardize(
         F.col("sd"),
         lambda c, s: F.when(s > 0, c / s).otherwise(F.lit(0.0)),
     )
-    return df.join(arrays, by).withColumn(features, scaled).drop("mean", "sd")
+    return df.join(F.broadcast(arrays), by).withColumn(features, scaled).drop("mean", "sd")
 
 
 def center(df: DataFrame, by: Sequence[str], features: str = "features") -> DataFrame:
@@ -221,4 +222,4 @@ def center(df: DataFrame, by: Sequence[str], features: str = "features") -> Data
     by = list(by)
     arrays = feature_arrays(class_means(df, by, features), by, "mean")
     centred = F.zip_with(F.col(features), F.col("mean"), lambda x, m: x - m)
-    return df.join(arrays, by).withColumn(features, centred).drop("mean")
+    return df.join(F.broadcast(arrays), by).withColumn(features, centred).drop("mean")

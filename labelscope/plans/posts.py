@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from labelscope.functions.dates import days_between, parse_post_date
 from labelscope.functions.text import code_point_length, raw_csv_length
-from labelscope.operators.joins import attach_key_totals
+from labelscope.operators.joins import attach_by_key
 from labelscope.operators.metrics import classification_metrics, confusion_counts
 from labelscope.operators.models import (
     dot,
@@ -133,7 +133,7 @@ def feature_rows(kept: DataFrame) -> DataFrame:
     later posts); see :func:`prior_closed_counts` for the leak-free count.
     """
     counts = owner_counts(kept)
-    return attach_key_totals(base_features(kept), counts, ["owner_id"], "n_posts").withColumn(
+    return attach_by_key(base_features(kept), counts, ["owner_id"]).withColumn(
         "closed_count", F.col("closed_count").cast("int")
     )
 
@@ -282,9 +282,8 @@ def post_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_id_sets(kept: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per kept row (identified by ``_row``): its columns and sorted distinct tag ``indices``."""
-    pairs = kept.select("_row", F.explode(F.array_distinct(tags_of(kept))).alias("tag")).join(
-        vocabulary, "tag"
-    )
+    tags = kept.select("_row", F.explode(F.array_distinct(tags_of(kept))).alias("tag"))
+    pairs = attach_by_key(tags, vocabulary, ["tag"])
     ids = pairs.groupBy("_row").agg(F.array_sort(F.collect_list("tag_id")).alias("indices"))
     return kept.join(ids, "_row", "left").withColumn(
         "indices", F.coalesce("indices", F.array().cast("array<int>"))
@@ -629,7 +628,7 @@ def apply_post_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id
     counts = rows.groupBy("owner_id").agg(
         F.count(F.lit(1)).alias("n_posts"), F.sum("label").cast("int").alias("closed_count")
     )
-    updated = attach_key_totals(rows, counts, ["owner_id"], "n_posts").select(*INCREMENTAL_COLUMNS)
+    updated = attach_by_key(rows, counts, ["owner_id"]).select(*INCREMENTAL_COLUMNS)
     return commit(spark, table, updated, version + 1, {"batches": sorted(done | {batch_id})})
 
 

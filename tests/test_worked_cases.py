@@ -202,14 +202,18 @@ def test_basket_counts_and_vocabulary(spark):
 
 
 @pytest.mark.parametrize("descending", [False, True])
-def test_running_totals_same_with_and_without_ranges(spark, descending):
+def test_running_totals_over_ranges_of_one_and_of_many_groups(spark, descending):
     from labelscope.operators.prefix import running_totals
 
     rng = np.random.default_rng(9)
     rows = [(int(g), float(v), int(w)) for g, v, w in zip(rng.integers(0, 3, 500), rng.normal(0, 1, 500), rng.integers(1, 5, 500))]
     df = spark.createDataFrame(rows, "g int, v double, w int").dropDuplicates(["g", "v"])
     plain = running_totals(df, "v", {"b": "w"}, by=["g"], descending=descending)
-    ranged = running_totals(df, "v", {"b": "w"}, by=["g"], descending=descending, hot_rows=1, buckets=8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranged = running_totals(df, "v", {"b": "w"}, by=["g"], descending=descending)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     local = df.toPandas()
     for frame in (plain, ranged):
         got = {(r.g, r.v): r.b for r in frame.collect()}
@@ -217,3 +221,13 @@ def test_running_totals_same_with_and_without_ranges(spark, descending):
             for _, row in part.iterrows():
                 before = part[(part.v > row.v) if descending else (part.v < row.v)].w.sum()
                 assert got[(g, row.v)] == before
+
+
+def test_counts_of_an_owner_with_a_third_of_all_rows(spark):
+    from labelscope.operators.joins import attach_by_key
+
+    rows = spark.range(3000).select("id", F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("owner"))
+    counts = rows.groupBy("owner").agg(F.count(F.lit(1)).alias("n"))
+    got = {r.id: r.n for r in attach_by_key(rows, counts, ["owner"]).collect()}
+    assert len(got) == 3000
+    assert all(n == (1001 if i % 3 == 0 or i == 7 else 1) for i, n in got.items())
