@@ -254,48 +254,21 @@ def _check_full_rank(cov: np.ndarray, what: str) -> None:
         raise SingularCovarianceError(f"singular covariance for {what}")
 
 
-DENSE_MOMENTS_MAX_WIDTH = 32
-
-
 def _class_moments(
     df: DataFrame, cls: str, divisor: str, features: str, group: list[str]
 ) -> dict[tuple, dict]:
-    """Per-class size, mean vector and covariance matrix, collected to the driver.
-
-    Narrow vectors use one aggregation of means and pairwise ``covar_pop``
-    per class; wider ones the sparse scatter of :mod:`labelscope.operators.stats`.
-    """
-    width = df.select(F.max(F.size(features)).alias("d")).first()["d"] or 0
+    """Per-class size, mean vector and covariance matrix, collected to the driver."""
     keys = [*group, cls]
     out: dict[tuple, dict] = {}
-    if 0 < width <= DENSE_MOMENTS_MAX_WIDTH:
-        x = [F.col(features)[i] for i in range(width)]
-        aggs = [F.count(F.lit(1)).alias("n")]
-        aggs += [F.avg(x[i]).alias(f"m{i}") for i in range(width)]
-        aggs += [F.covar_pop(x[i], x[j]).alias(f"c{i}_{j}") for i in range(width) for j in range(i, width)]
-        for r in df.groupBy(*keys).agg(*aggs).collect():
-            key = tuple(r[c] for c in keys)
-            cov = np.zeros((width, width))
-            for i in range(width):
-                for j in range(i, width):
-                    cov[i, j] = cov[j, i] = r[f"c{i}_{j}"] * r["n"]
-            out[key] = {"n": r["n"], "mean": np.array([r[f"m{i}"] for i in range(width)]), "scatter": cov}
-    else:
-        means = class_means(df, keys, features).collect()
-        scatter = class_scatter(df, keys, features).collect()
-        for r in means:
-            key = tuple(r[c] for c in keys)
-            e = out.setdefault(key, {"n": r["n"], "mean": {}, "scatter": {}})
-            e["mean"][r["feature"]] = r["mean"]
-        for r in scatter:
-            out[tuple(r[c] for c in keys)]["scatter"][(r["i"], r["j"])] = r["scatter"]
-        for e in out.values():
-            d = len(e["mean"])
-            cov = np.zeros((d, d))
-            for (i, j), v in e["scatter"].items():
-                cov[i, j] = cov[j, i] = v
-            e["mean"] = np.array([e["mean"][i] for i in range(d)])
-            e["scatter"] = cov
+    for r in class_means(df, keys, features).collect():
+        e = out.setdefault(tuple(r[c] for c in keys), {"n": r["n"], "mean": {}})
+        e["mean"][r["feature"]] = r["mean"]
+    for e in out.values():
+        e["mean"] = np.array([e["mean"][i] for i in range(len(e["mean"]))])
+        e["scatter"] = np.zeros((len(e["mean"]), len(e["mean"])))
+    for r in class_scatter(df, keys, features).collect():
+        scatter = out[tuple(r[c] for c in keys)]["scatter"]
+        scatter[r["i"], r["j"]] = scatter[r["j"], r["i"]] = r["scatter"]
     totals: dict[tuple, int] = {}
     for key, e in out.items():
         totals[key[:-1]] = totals.get(key[:-1], 0) + e["n"]

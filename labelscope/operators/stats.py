@@ -110,8 +110,11 @@ def class_scatter(
     """Sum of centred cross-products per ``by`` group and position pair i <= j.
 
     Returns ``by``, ``i``, ``j``, ``n`` (group rows) and ``scatter`` =
-    sum over rows of (x_i - m_i)(x_j - m_j), computed as
-    sum(x_i x_j) - n m_i m_j from the products of non-zero entries.
+    sum over rows of (x_i - m_i)(x_j - m_j). Rows with both entries non-zero
+    are aggregated around their own means. All other rows have a product of 0,
+    so their part follows from their means alone. Adding the two parts as
+    variances of subgroups are added keeps the digits when means are large,
+    and zeros cost nothing.
     """
     by = list(by)
     entries = F.filter(
@@ -124,14 +127,19 @@ def class_scatter(
             F.col("_nz"),
             lambda a: F.transform(
                 F.filter(F.col("_nz"), lambda b: b["f"] >= a["f"]),
-                lambda b: F.struct(a["f"].alias("i"), b["f"].alias("j"), (a["v"] * b["v"]).alias("xy")),
+                lambda b: F.struct(a["f"].alias("i"), b["f"].alias("j"), a["v"].alias("x"), b["v"].alias("y")),
             ),
         )
     )
     products = (
         staged.select(*by, F.explode(pairs).alias("_p"))
         .groupBy(*by, F.col("_p.i").alias("i"), F.col("_p.j").alias("j"))
-        .agg(F.sum("_p.xy").alias("_sxy"))
+        .agg(
+            F.count(F.lit(1)).alias("_k"),
+            F.avg("_p.x").alias("_ai"),
+            F.avg("_p.y").alias("_aj"),
+            F.covar_pop("_p.x", "_p.y").alias("_c"),
+        )
     )
     means = class_means(df, by, features)
     sizes = group_sizes(df, by, features)
@@ -140,6 +148,15 @@ def class_scatter(
     ).select(*by, "n", "i", F.explode(F.sequence(F.col("i"), F.col("d") - 1)).alias("j"))
     mi = means.select(*by, F.col("feature").alias("i"), F.col("mean").alias("_mi"))
     mj = means.select(*by, F.col("feature").alias("j"), F.col("mean").alias("_mj"))
+    n, k, mi_, mj_ = F.col("n"), F.col("_k"), F.col("_mi"), F.col("_mj")
+    rest = n - k
+    bi, bj = (n * mi_ - k * F.col("_ai")) / rest, (n * mj_ - k * F.col("_aj")) / rest
+    between = (F.col("_ai") - bi) * (F.col("_aj") - bj) * k * rest / n
+    scatter = (
+        F.when(k.isNull(), -n * mi_ * mj_)
+        .when(rest == 0, k * F.col("_c"))
+        .otherwise(k * F.col("_c") - rest * bi * bj + between)
+    )
     return (
         grid.join(products, [*by, "i", "j"], "left")
         .join(mi, [*by, "i"])
@@ -148,10 +165,8 @@ def class_scatter(
             *by,
             F.col("i").cast("int").alias("i"),
             F.col("j").cast("int").alias("j"),
-            F.col("n").cast("long").alias("n"),
-            (
-                F.coalesce(F.col("_sxy"), F.lit(0.0)) - F.col("n") * F.col("_mi") * F.col("_mj")
-            ).alias("scatter"),
+            n.cast("long").alias("n"),
+            scatter.alias("scatter"),
         )
     )
 

@@ -47,11 +47,15 @@ def parse_lines(df: DataFrame, line: str, width: Column) -> DataFrame:
         & (F.col("_idx") == F.array_sort(F.array_distinct(F.col("_idx"))))
     )
     staged = staged.withColumn("valid", F.coalesce(valid, F.lit(False)))
-    lookup = F.map_from_arrays(F.col("_idx"), F.col("_vals"))
-    dense = F.transform(
-        F.sequence(F.lit(1), F.col("_w")),
-        lambda k: F.coalesce(F.element_at(lookup, k), F.lit(0.0)),
+    # Each value after the zeros that precede it, then the zeros at the end.
+    zeros = F.lit(0.0)
+    stored = F.transform(
+        F.arrays_zip(F.col("_idx"), F.col("_vals"), F.concat(F.array(F.lit(0)), F.col("_idx"))),
+        lambda e: F.when(
+            e["_idx"].isNotNull(), F.concat(F.array_repeat(zeros, e["_idx"] - e["2"] - 1), F.array(e["_vals"]))
+        ).otherwise(F.array_repeat(zeros, F.col("_w") - e["2"])),
     )
+    dense = F.flatten(stored)
     return (
         staged.withColumn(
             "label", F.when(F.col("valid"), F.element_at(toks, 1).try_cast("double"))

@@ -181,3 +181,16 @@ def test_basket_cross_validation_laws(spark, sf001):
     assert r.tp + r.fp + r.fn + r.tn == r.n == len(labels)
     assert r.tp + r.fn == sum(1 for v in labels if v == 1.0)
     assert 0.0 <= r.cv_u <= 1.0 and 0.0 <= r.auc <= 1.0
+
+
+def test_covariance_keeps_its_digits_with_large_means_and_zeros(spark):
+    from labelscope.operators.stats import class_scatter
+
+    rng = np.random.default_rng(4)
+    x = np.column_stack([1e8 + rng.normal(0, 1, 400), 1e8 + rng.normal(0, 2, 400), rng.poisson(0.4, 400), np.zeros(400)])
+    df = spark.createDataFrame([(1, [float(v) for v in row]) for row in x], "g int, features array<double>")
+    want = np.cov(x.T, bias=True) * len(x)
+    got = {(r.i, r.j): r.scatter for r in class_scatter(df, ["g"]).collect()}
+    assert len(got) == 10
+    for (i, j), value in got.items():
+        assert value == pytest.approx(want[i, j], rel=1e-4, abs=1e-4)
