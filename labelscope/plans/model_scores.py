@@ -8,7 +8,7 @@ cross-validated scores, all per model.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelscope.operators.metrics import (
@@ -176,6 +176,30 @@ def model_fold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean held-out probability against the observed positive share, in ten score ranges.
+
+    Range b holds scores from b/10 up to, but without, (b + 1)/10; a score of 1
+    is in range 9. ``calibration_error`` is a model's mean absolute gap,
+    weighted by rows. Margins and scores outside 0 to 1 are no probabilities
+    and are left out.
+    """
+    rows = evaluable(scores(spark, data_dir)).filter(
+        ~F.col("model").isin(*MARGIN_MODELS) & F.col("fold").isNotNull() & F.col("score").between(0, 1)
+    )
+    # Compared with the bounds themselves: score * 10 may round up to the next range.
+    bounds = F.array(*[F.lit(b / 10) for b in range(1, 10)])
+    bins = rows.groupBy("model", F.size(F.filter(bounds, lambda b: F.col("score") >= b)).alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("score").alias("mean_score"),
+        F.avg(F.col("positive").cast("int")).alias("positive_share"),
+    )
+    model = Window.partitionBy("model")
+    return bins.withColumn("gap", F.col("mean_score") - F.col("positive_share")).withColumn(
+        "calibration_error", F.sum(F.abs("gap") * F.col("n")).over(model) / F.sum("n").over(model)
+    )
+
+
 def model_pooled_fold_auc(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -350,6 +374,22 @@ SELECT model, fold, count(*)::BIGINT AS n,
 FROM model_scores GROUP BY model, fold
 """
 
+CALIBRATION_SQL = """
+WITH bins AS (
+    SELECT model,
+           CAST(len(list_filter([0.1::DOUBLE, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9], lambda b: score >= b)) AS INT) AS bin,
+           count(*)::BIGINT AS n, avg(score) AS mean_score,
+           avg(CASE WHEN CAST(TRUNC(label) AS BIGINT) = 1 THEN 1.0 ELSE 0.0 END) AS positive_share
+    FROM model_scores
+    WHERE model <> 'svm' AND fold IS NOT NULL AND label IS NOT NULL AND NOT isnan(score) AND score BETWEEN 0 AND 1
+    GROUP BY ALL
+)
+SELECT *, mean_score - positive_share AS gap,
+       sum(abs(mean_score - positive_share) * n) OVER (PARTITION BY model) / sum(n) OVER (PARTITION BY model)
+           AS calibration_error
+FROM bins
+"""
+
 POOLED_FOLD_AUC_SQL = RANK_AUC_SQL.replace(
     "WHERE label IS NOT NULL", "WHERE fold IS NOT NULL AND label IS NOT NULL"
 ).replace(
@@ -368,5 +408,6 @@ REFERENCE_SQL = {
     "model_classification_metrics": CLASSIFICATION_METRICS_SQL,
     "model_cross_entropy": CROSS_ENTROPY_SQL,
     "model_fold_counts": FOLD_COUNTS_SQL,
+    "model_calibration_report": CALIBRATION_SQL,
     "model_pooled_fold_auc": POOLED_FOLD_AUC_SQL,
 }

@@ -322,6 +322,34 @@ def posts_libsvm_export(
     return vec
 
 
+def balanced_sample(features: DataFrame, seed: int = 1) -> DataFrame:
+    """All rows with label 1 and as many with label 0, drawn without replacement.
+
+    Rows with label 0 are taken in the order of a keyed hash of their content,
+    so the draw depends on the rows and the seed only. Equal rows are counted
+    together and taken up to the number still wanted.
+    """
+    closed = features.filter("label = 1")
+    wanted = closed.count()
+    draw = F.sha2(F.concat(F.lit(f"{seed} "), F.to_json(F.struct(*features.columns))), 256)
+    open_rows = features.filter("label = 0").groupBy(*features.columns).agg(F.count(F.lit(1)).alias("_n"))
+    placed = running_totals(open_rows.withColumn("_draw", draw), "_draw", {"_before": "_n"})
+    taken = F.least(F.col("_n"), F.lit(wanted) - F.col("_before")).cast("int")
+    drawn = placed.filter(F.col("_before") < wanted).withColumn("_copy", F.explode(F.array_repeat(F.lit(1), taken)))
+    return closed.unionByName(drawn.select(*features.columns))
+
+
+def posts_balanced_sample(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 1
+) -> DataFrame:
+    """Balanced training rows for the post models, also written as LibSVM text."""
+    sample = balanced_sample(features_of(spark, data_dir), seed)
+    out = output_dir(spark, "posts_balanced_sample", out_dir)
+    lines = vectors(sample).select(libsvm_dense_line(F.col("label"), F.col("features")).alias("line"))
+    write_lines(lines, f"{out}/libsvm")
+    return sample
+
+
 def screen_features(rows: DataFrame, columns: list[str]) -> DataFrame:
     """U, strength and rank of named numeric columns against ``label``."""
     long = rows.select(

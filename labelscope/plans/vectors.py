@@ -286,6 +286,20 @@ def vector_crossvalidated_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return u.select("dataset", (F.col("n_pos") + F.col("n_neg")).alias("n"), F.col("u").alias("cv_u"))
 
 
+def vector_roc_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC area of the out-of-fold scores within each fold, next to the pooled one.
+
+    Folds are small, so their areas scatter around the pooled value; a fold that
+    lacks a class has none.
+    """
+    scores = vector_out_of_fold_scores(spark, data_dir).withColumn("positive", F.col("label") == 1.0)
+    folds = rank_auc(scores, "p", "positive", by=["dataset", "fold"])
+    pooled = rank_auc(scores, "p", "positive", by=["dataset"]).select("dataset", F.col("u").alias("pooled_auc"))
+    return folds.join(F.broadcast(pooled), "dataset").select(
+        "dataset", "fold", (F.col("n_pos") + F.col("n_neg")).alias("n"), "n_pos", F.col("u").alias("auc"), "pooled_auc"
+    )
+
+
 def vector_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximum-likelihood logistic weights (no intercept) per dense dataset."""
     rows = _padded(_binary_dense(spark, data_dir))
