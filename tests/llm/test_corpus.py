@@ -175,6 +175,23 @@ def test_quotes_link_replies(spark):
     assert got == {1: (1, None, first), 2: (1, 1, second), 3: (1, 2, "Agreed."), 4: (4, None, rows[3][1]), 5: (5, None, "")}
 
 
+def _linked(spark, rows):
+    found = quotations.link_quotations(spark.createDataFrame(rows, "message_id long, text string"))
+    return {r.message_id: (r.conversation_id, r.parent_id) for r in found.collect()}
+
+
+def test_replies_stay_in_their_copy_of_a_conversation(spark):
+    """The messages are made up; all conversations open alike, and the passage spans several ranges."""
+    opening = "Please translate the following text into French."
+    rows = [r for i in range(0, 4000, 10) for r in ((i, opening), (i + 1, f"> {opening}\nWhich text?"))]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = _linked(spark, rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == {i + k: (i, i if k else None) for i in range(0, 4000, 10) for k in (0, 1)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.filter("false")
     for run in (set_join.link_documents, packing.pack, word_bpe.encode, quality.judge, lambda d: language.identify(d, d)):
