@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 from labelscope.llm.shared import components, keep
 from labelscope.llm.text_arrays import slices
 
-#: Passages with fewer letters and digits are too common to tell who wrote them.
-LEAST_CHARS = 16
-
 _MARKS = re.compile(r"^(?:[ \t]*>)+ ?")
 _OTHER = re.compile(r"[\W_]+")
 
@@ -57,12 +54,13 @@ def passages(text: str) -> dict[int, int]:
     """Hash and length of the whole text, of its paragraphs and of its lines.
 
     Only letters and digits count, without regard to case, so that a mail
-    program's line breaks do not matter for a paragraph.
+    program's line breaks do not matter for a paragraph. A passage without any,
+    such as a lone emoji, counts as it is without its white space.
     """
     out = {}
     for part in {text, *re.split(r"\n[ \t]*\n", text), *text.split("\n")}:
-        plain = _OTHER.sub("", part).lower()
-        if len(plain) >= LEAST_CHARS:
+        plain = _OTHER.sub("", part).lower() or "".join(part.split())
+        if plain:
             out[xxhash.xxh3_64_intdigest(plain) - (1 << 63)] = len(plain)
     return out
 
@@ -122,7 +120,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 
     ``messages`` has message_id (long, ascending with time) and text; other
     columns are ignored. A quoted passage stands for the latest earlier message
-    that wrote it. The parent is the one whose passage, quoted at the
+    that wrote it, however short it is. The parent is the one whose passage, quoted at the
     first level, is longest; ties go to the latest. Deeper levels are older messages' quotes
     and serve only where the first level names no one. A message without a known
     quote starts a conversation, whose id is its first message's. Rows are

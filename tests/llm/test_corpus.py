@@ -192,6 +192,12 @@ def test_replies_stay_in_their_copy_of_a_conversation(spark):
     assert got == {i + k: (i, i if k else None) for i in range(0, 4000, 10) for k in (0, 1)}
 
 
+def test_short_quotes_link_replies(spark):
+    """The messages are made up. The longer of two quoted lines decides."""
+    rows = [(1, "Tea?"), (2, "> Tea?\nYes."), (3, "> > Tea?\n> Yes.\n你好"), (4, "> 你好\n👍"), (5, "> 👍\nBye"), (6, "Yes."), (7, "Yes.\nWith milk"), (8, "Yes."), (9, "> Yes.\n> With milk\nFine")]
+    assert _linked(spark, rows) == {1: (1, None), 2: (1, 1), 3: (1, 2), 4: (1, 3), 5: (1, 4), 6: (6, None), 7: (7, None), 8: (8, None), 9: (7, 7)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.filter("false")
     for run in (set_join.link_documents, packing.pack, word_bpe.encode, quality.judge, lambda d: language.identify(d, d)):
