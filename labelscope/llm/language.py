@@ -35,18 +35,20 @@ def letters_only(text: str | None) -> str:
 
 
 def sample_texts(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> dict[str, list[str]]:
-    """Draw up to ``texts`` texts of every language of ``labelled`` (text, lang).
+    """Draw up to ``texts`` distinct texts of every language of ``labelled`` (text, lang).
 
-    The draw follows a hash of the text. Languages with many rows are thinned
-    by their share first, so only a few times the sample is ever sorted.
+    The draw follows a hash of the text, and all copies of a text count once.
+    Languages with many texts are thinned by their share first, so only a few
+    times the sample is ever sorted.
     """
     rows = labelled.filter("text is not null and lang is not null").select(
         "lang", F.substring("text", 1, chars).alias("text"), F.xxhash64("text").alias("draw")
     )
-    counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    counts = rows.groupBy("lang").agg(F.count_distinct("draw").alias("n"))
     share = F.pmod("draw", F.lit(1 << 30)) / (1 << 30)
     thinned = rows.join(F.broadcast(counts), "lang").filter(share * F.col("n") <= 4 * texts)
-    order = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
+    thinned = thinned.groupBy("lang", "draw").agg(F.min("text").alias("text"))
+    order = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     drawn: dict[str, list[str]] = {}
     for row in thinned.withColumn("_order", order).filter(F.col("_order") <= texts).orderBy("lang", "_order").collect():
         drawn.setdefault(row["lang"], []).append(row["text"])

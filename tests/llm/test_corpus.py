@@ -198,6 +198,12 @@ def test_short_quotes_link_replies(spark):
     assert _linked(spark, rows) == {1: (1, None), 2: (1, 1), 3: (1, 2), 4: (1, 3), 5: (1, 4), 6: (6, None), 7: (7, None), 8: (8, None), 9: (7, 7)}
 
 
+def test_copies_of_a_text_are_sampled_once(spark):
+    texts = [f"text {i}" for i in range(6)]
+    rows = spark.createDataFrame([(t, "en") for t in texts for _ in range(300)], "text string, lang string")
+    assert sorted(language.sample_texts(rows)["en"]) == texts
+
+
 def test_empty_tables(spark, docs):
     none = docs.filter("false")
     for run in (set_join.link_documents, packing.pack, word_bpe.encode, quality.judge, lambda d: language.identify(d, d)):
