@@ -106,6 +106,13 @@ def test_noise_is_outside_the_band(spark):
     assert all(got[i] for i in range(200)) and not any(got[1000 + i] for i in range(5))
 
 
+def test_perplexity_tells_junk_from_clean_documents(spark, sf001):
+    judged = quality.judged_documents(spark, sf001).filter("not base_failed")
+    known = judged.join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept"))
+    kept = {r.quality: r.kept for r in known.collect()}
+    assert kept[1] > 0.97 and kept[0] < 0.2
+
+
 def test_language_accuracy_on_held_out_documents(spark, sf001):
     found = language.identified_documents(spark, sf001).filter("held_out")
     known = found.join(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
