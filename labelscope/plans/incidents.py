@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labelscope.functions.cyclic import cyclic_cos, cyclic_cos_sql, cyclic_sin, cyclic_sin_sql
+from labelscope.operators.logistic import fit_one_vs_rest, margins
+from labelscope.operators.models import sigmoid
 from labelscope.operators.ranks import one_vs_rest_u
-from labelscope.session import output_dir
+from labelscope.operators.roc import roc_auc
+from labelscope.session import output_dir, shared_dir
 from labelscope.sources.libsvm import libsvm_dense_line
 from labelscope.sources.sinks import write_lines, write_table
 from labelscope.sources.tables import read_table
@@ -213,6 +216,51 @@ def incident_category_screening(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def incident_logistic_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One logistic model per incident category, and how well the largest margin names the category.
+
+    Rows of a category are its model's positives, all others its negatives.
+    Each incident is predicted as the category with the largest margin, the
+    first in the category list on a tie. ``auc`` is the 20-bin ROC area of the
+    category's own probability.
+    """
+    shared_dir(spark)
+    rows = incident_vectors(spark, data_dir).select(F.col("label").cast("int").alias("label"), "features").checkpoint()
+    present = sorted(r["label"] for r in rows.select("label").distinct().collect())
+    schema = "category_id int, " + ", ".join(f"w{i} double" for i in range(1, 8))
+    weights = fit_one_vs_rest(rows, present) if present else {}
+    models = spark.createDataFrame([(c, *map(float, w)) for c, w in weights.items()], schema)
+
+    ids = F.array(*map(F.lit, present)).cast("array<int>")
+    scored = rows.withColumn("margins", margins(F.col("features"), weights).cast("array<double>"))
+    largest = F.array_position("margins", F.array_max("margins")).cast("int") - 1
+    pairs = scored.select("label", F.get(ids, largest).alias("predicted"))
+    pairs = pairs.groupBy("label", "predicted").agg(F.count(F.lit(1)).alias("n"))
+    hit = F.col("label") == F.col("predicted")
+    sides = pairs.select(F.inline(F.array(
+        F.struct(F.col("label").alias("category_id"), F.col("n").alias("n_pos"), F.when(hit, F.col("n")).otherwise(0).alias("tp"), F.lit(0).alias("named")),
+        F.struct(F.col("predicted").alias("category_id"), F.lit(0).alias("n_pos"), F.lit(0).alias("tp"), F.col("n").alias("named")),
+    )))
+    counts = sides.groupBy("category_id").agg(F.sum("n_pos").alias("n_pos"), F.sum("tp").alias("tp"), F.sum("named").alias("named"))
+
+    by_category = scored.select("label", F.posexplode("margins").alias("at", "margin")).select(
+        F.get(ids, F.col("at")).alias("category_id"), "label", sigmoid(F.col("margin")).alias("p")
+    )
+    areas = roc_auc(by_category.withColumn("positive", F.col("label") == F.col("category_id")), "p", "positive", ["category_id"])
+    names = read_table(spark, data_dir, "code_lists").filter("list_name = 'category'").select(
+        F.col("code_id").alias("category_id"), F.col("code").alias("category")
+    ).dropDuplicates(["category_id"])
+    n = rows.count()
+    return (
+        models.join(counts, "category_id").join(names, "category_id").join(areas, "category_id", "left")
+        .select(
+            "category_id", "category", *[f"w{i}" for i in range(1, 8)], "n_pos", "tp",
+            (F.col("named") - F.col("tp")).alias("fp"), (F.col("n_pos") - F.col("tp")).alias("fn"),
+            (F.lit(n) - F.col("n_pos") - F.col("named") + F.col("tp")).alias("tn"), "auc",
+        )
+    )
+
+
 def read_incidents_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the incident CSV export: header, fixed schema, no inference.
 

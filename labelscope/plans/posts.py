@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from labelscope.functions.dates import days_between, parse_post_date
 from labelscope.functions.text import code_point_length, raw_csv_length
 from labelscope.operators.joins import attach_by_key
+from labelscope.operators.logistic import fit_one_vs_rest
 from labelscope.operators.metrics import classification_metrics, confusion_counts
 from labelscope.operators.models import (
     dot,
@@ -400,10 +401,13 @@ def _report_confusion(scored: DataFrame, predicted: F.Column) -> DataFrame:
     )
 
 
-def _logistic_summary(vec: DataFrame) -> DataFrame:
-    """One row: the weights of an unpenalised fit without intercept, counts at 0.5 and ROC area."""
+def _logistic_summary(vec: DataFrame, unique: bool = False) -> DataFrame:
+    """One row: the weights of an unpenalised fit without intercept, counts at 0.5 and ROC area.
+
+    With ``unique`` it is an error if no single set of weights is best.
+    """
     vec = vec.persist()
-    w = fit_logistic(vec, len(NUMERIC_FEATURES))[()]
+    w = fit_one_vs_rest(vec, [1], unique=True)[1] if unique else fit_logistic(vec, len(NUMERIC_FEATURES))[()]
     scored = vec.withColumn("p", sigmoid(dot(F.col("features"), literal_vector(w))))
     counts = _report_confusion(scored, F.col("p") > 0.5)
     auc = roc_auc(scored.withColumn("positive", F.col("label") == 1.0), "p", "positive")
@@ -426,7 +430,7 @@ def posts_leakfree_logistic_report(spark: SparkSession, data_dir: str) -> DataFr
     that count gives part of the label away; ``leak_gain`` is what the ROC area
     owes to it.
     """
-    report = _logistic_summary(vectors(leakfree_rows(spark, data_dir), LEAKFREE_FEATURES))
+    report = _logistic_summary(vectors(leakfree_rows(spark, data_dir), LEAKFREE_FEATURES), unique=True)
     whole = posts_logistic_report(spark, data_dir).select(F.col("auc").alias("auc_whole_history"))
     both = report.withColumn("_k", F.lit(0)).join(whole.withColumn("_k", F.lit(0)), "_k").drop("_k")
     return both.withColumn("leak_gain", F.col("auc_whole_history") - F.col("auc"))
