@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -150,6 +152,8 @@ def fit_logistic(
                 prev[key] = (weights[key].copy(), ll)
                 step[key] = delta
                 weights[key] = weights[key] + delta
+        if active:
+            raise ArithmeticError(f"no fit within {max_iter} steps for {sorted(active)}")
         return {(k if (by or members) else ()): w for k, w in weights.items()}
     finally:
         data.unpersist()
@@ -351,142 +355,43 @@ def predict_mlp(model, df: DataFrame, features: str = "features") -> DataFrame:
     )
 
 
-NEWTON_MAX_WIDTH = 1000
+FITS_AT_ONCE = 4
+MOST_ITERATIONS = 1000
 
 
 def fit_logistic_sparse(
-    df: DataFrame,
-    width: int,
-    by: Sequence[str] = (),
-    indices: str = "indices",
-    label: str = "label",
-    max_iter: int = 50,
-    tol: float = 1e-10,
-    members: str | None = None,
-) -> dict[tuple, np.ndarray]:
-    """Unpenalised logistic regression without intercept on sparse 0/1 vectors.
-
-    ``indices`` holds each row's active 0-based positions. Newton's method as
-    in :func:`fit_logistic`, but the gradient and Hessian are built from the
-    active positions and their pairs, so a pass costs in proportion to the
-    stored entries; the d x d matrix of each group is the only thing
-    collected. Above ``NEWTON_MAX_WIDTH`` features that matrix is too large
-    for the driver, and each model is fitted by Spark ML's distributed L-BFGS
-    instead (d-sized vectors only). ``members`` works as in
-    :func:`fit_logistic`. Returns weights per group key.
+    df: DataFrame, width: int, members: str, indices: str = "indices", label: str = "label"
+) -> dict[int, np.ndarray]:
+    """Unpenalised logistic regression without intercept on sparse 0/1 vectors, one fit per model.
+
+    ``indices`` holds each row's active 0-based positions and ``members`` the
+    models that the row trains (cross-validation folds). Each fit is Spark ML's
+    distributed L-BFGS, so only vectors of ``width`` reach the driver; a few
+    fits run at the same time. A fit that has not converged after 1,000
+    iterations is an error. Returns weights per model.
     """
-    if width > NEWTON_MAX_WIDTH:
-        return _fit_logistic_lbfgs(df, width, by, indices, label, members)
-    data, keys, expand = _training_rows(
-        df, by, members, [F.col(indices).alias("_i"), F.col(label).cast("double").alias("_y")]
-    )
-    try:
-        groups = _member_keys(data, keys, members)
-        weights = {k: np.zeros(width) for k in groups}
-        prev = {k: (None, -math.inf) for k in groups}
-        step = {k: None for k in groups}
-        active = set(groups)
-        z, p = F.col("_z"), F.col("_p")
-        s = p * (1.0 - p)
-        ll = F.col("_y") * z - (F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z))))
-
-        def entry(i, j, v):
-            return F.struct(i.cast("int").alias("i"), j.cast("int").alias("j"), v.alias("v"))
-
-        entries = F.concat(
-            F.array(entry(F.lit(-1), F.lit(-1), ll)),
-            F.transform("_i", lambda a: entry(a, F.lit(-1), F.col("_y") - p)),
-            F.flatten(
-                F.transform(
-                    "_i",
-                    lambda a: F.transform(F.filter("_i", lambda b: b >= a), lambda b: entry(a, b, s)),
-                )
-            ),
-        )
-        for _ in range(max_iter):
-            if not active:
-                break
-            wcol = _weights_column(keys, {k: weights[k] for k in active})
-            margin = F.aggregate("_i", F.lit(0.0), lambda acc, i: acc + F.element_at("_w", i + 1))
-            sums = (
-                expand(data).withColumn("_w", wcol)
-                .filter(F.col("_w").isNotNull())
-                .select(*keys, "_i", "_y", margin.alias("_z"))
-                .withColumn("_p", sigmoid(F.col("_z")))
-                .select(*keys, F.explode(entries).alias("_e"))
-                .groupBy(*keys, "_e.i", "_e.j")
-                .agg(F.sum("_e.v").alias("v"))
-                .collect()
-            )
-            stats: dict[tuple, dict] = {}
-            for r in sums:
-                key = tuple(r[c] for c in keys)
-                e = stats.setdefault(key, {"ll": 0.0, "g": np.zeros(width), "h": np.zeros((width, width))})
-                if r["i"] < 0:
-                    e["ll"] = r["v"]
-                elif r["j"] < 0:
-                    e["g"][r["i"]] = r["v"]
-                else:
-                    e["h"][r["i"], r["j"]] = e["h"][r["j"], r["i"]] = r["v"]
-            for key, e in stats.items():
-                if key not in active:
-                    continue
-                prev_w, prev_ll = prev[key]
-                if prev_w is not None and e["ll"] < prev_ll - 1e-12 * abs(prev_ll):
-                    step[key] = step[key] / 2.0
-                    weights[key] = prev_w + step[key]
-                    if np.max(np.abs(step[key])) < 1e-12:
-                        weights[key] = prev_w
-                        active.discard(key)
-                    continue
-                delta = np.linalg.lstsq(e["h"], e["g"], rcond=None)[0]
-                if float(e["g"] @ delta) / 2.0 <= tol * max(1.0, abs(e["ll"])):
-                    active.discard(key)
-                    continue
-                prev[key] = (weights[key].copy(), e["ll"])
-                step[key] = delta
-                weights[key] = weights[key] + delta
-        return {(k if (by or members) else ()): w for k, w in weights.items()}
-    finally:
-        data.unpersist()
-
-
-def _fit_logistic_lbfgs(
-    df: DataFrame, width: int, by: Sequence[str], indices: str, label: str, members: str | None
-) -> dict[tuple, np.ndarray]:
-    """One Spark ML logistic regression (no intercept, no penalty) per model."""
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import CountVectorizerModel
 
+    if not width:
+        return {r[0]: np.zeros(0) for r in df.select(F.explode(members)).distinct().collect()}
     # Positions as terms of a fixed vocabulary give 0/1 sparse vectors JVM-side.
-    encoder = CountVectorizerModel.from_vocabulary(
-        [str(i) for i in range(width)], inputCol="_terms", outputCol="_v", binary=True
+    encoder = CountVectorizerModel.from_vocabulary([str(i) for i in range(width)], inputCol="_terms", outputCol="_v", binary=True)
+    terms = F.transform(indices, lambda i: i.cast("string")).alias("_terms")
+    data = encoder.transform(df.select(members, terms, F.col(label).cast("double").alias("_y"))).select(members, "_v", "_y").persist()
+    regression = LogisticRegression(
+        featuresCol="_v", labelCol="_y", fitIntercept=False, regParam=0.0, maxIter=MOST_ITERATIONS, tol=1e-9
     )
 
-    def to_vector(frame: DataFrame, keys: list[str]) -> DataFrame:
-        terms = frame.select(
-            *keys, F.transform(indices, lambda i: i.cast("string")).alias("_terms"),
-            F.col(label).cast("double").alias("_y"),
-        )
-        return encoder.transform(terms).select(*keys, "_v", "_y")
-
-    if members is not None:
-        rows = df.select(F.explode(members).alias("_member"), indices, label)
-        keys = ["_member"]
-    else:
-        rows, keys = _keyed(df, by)
-    data = to_vector(rows, keys).persist()
+    def fit(member: int) -> np.ndarray:
+        model = regression.fit(data.filter(F.array_contains(members, member)))
+        if model.summary.totalIterations >= MOST_ITERATIONS:
+            raise ArithmeticError(f"model {member} has not converged after {MOST_ITERATIONS} iterations")
+        return model.coefficients.toArray()
+
     try:
-        out = {}
-        for key in _group_keys(data, keys):
-            cond = F.lit(True)
-            for c, v in zip(keys, key):
-                cond = cond & F.col(c).eqNullSafe(F.lit(v))
-            model = LogisticRegression(
-                featuresCol="_v", labelCol="_y", fitIntercept=False, regParam=0.0,
-                standardization=False, maxIter=100, tol=1e-9,
-            ).fit(data.filter(cond))
-            out[key if (by or members) else ()] = model.coefficients.toArray()
-        return out
+        names = sorted(r[0] for r in data.select(F.explode(members)).distinct().collect())
+        with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+            return dict(zip(names, pool.map(inheritable_thread_target(df.sparkSession)(fit), names)))
     finally:
         data.unpersist()

@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelscope.operators.joins import attach_by_key
 from labelscope.operators.prefix import running_totals
+from labelscope.session import shared_dir
 
 _WIDE = "decimal(38,0)"
 
@@ -136,19 +136,45 @@ def midranks(
     midrank = b + (t + 1) / 2 with b the rows of the group with a smaller
     value and t those with an equal one. Null and NaN values get a null rank.
     Every input row is returned once.
+
+    The rows are dealt into ranges of the value and ranked there; they are
+    never joined to a table of ranks. A value that very many rows share fills
+    several ranges. Such a value is the first or last of each range it is in, so
+    its rank is put together from at most two rows per range.
     """
+    by = list(by)
     ok = usable(value)
-    ties = df.filter(ok).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_t"))
-    ranked = running_totals(ties, value, {"_b": "_t"}, by=by).select(
-        *by,
-        value,
-        (F.col("_b") + (F.col("_t") + 1) / 2.0).alias(name),
+    numbered = df.filter(ok).withColumn("_spread", F.monotonically_increasing_id())
+    ranged = numbered.repartitionByRange(*by, value, "_spread").drop("_spread").withColumn("_range", F.spark_partition_id())
+    shared_dir(df.sparkSession)
+    ranged = ranged.checkpoint()
+
+    in_group = Window.partitionBy("_range", *by).orderBy(value)
+    local = ranged.withColumn("_below", F.rank().over(in_group) - 1).withColumn(
+        "_equal", F.count(F.lit(1)).over(Window.partitionBy("_range", *by, value))
     )
-    ranked_rows = attach_by_key(df.filter(ok), ranked, [*by, value])
-    unranked = df.filter(F.coalesce(~ok, F.lit(True))).withColumn(
-        name, F.lit(None).cast("double")
+    group, key = F.struct(F.lit(0), *by), F.struct(*by, value)
+    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy("_range", group.alias("_group")).agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", "_group", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    ).filter("_before > 0")
+
+    ends = ranged.groupBy("_range").agg(F.array_distinct(F.array(F.min(key), F.max(key))).alias("_keys"))
+    cut = ends.select(F.explode("_keys").alias("_key")).groupBy("_key").count().filter("count > 1").select("_key")
+    parts = local.withColumn("_key", key).join(F.broadcast(cut), "_key", "left_semi")
+    parts = parts.groupBy("_key", "_range", group.alias("_group")).agg(F.first("_below").alias("_below"), F.first("_equal").alias("_equal"))
+    parts = parts.join(before, ["_range", "_group"], "left").withColumn("_below", F.col("_below") + F.coalesce("_before", F.lit(0)))
+    whole = parts.groupBy("_key").agg(F.min("_below").alias("_all_below"), F.sum("_equal").alias("_all_equal"))
+
+    placed = (
+        local.withColumns({"_group": group, "_key": key})
+        .join(F.broadcast(before), ["_range", "_group"], "left")
+        .join(F.broadcast(whole), "_key", "left")
     )
-    return ranked_rows.unionByName(unranked)
+    below = F.coalesce("_all_below", F.col("_below") + F.coalesce("_before", F.lit(0)))
+    rank = below + (F.coalesce("_all_equal", "_equal") + 1) / 2.0
+    unranked = df.filter(F.coalesce(~ok, F.lit(True))).withColumn(name, F.lit(None).cast("double"))
+    return placed.select(*df.columns, rank.alias(name)).unionByName(unranked)
 
 
 def binary_u(a_pos: Column, a_neg: Column, n_pos: Column, n_neg: Column) -> Column:

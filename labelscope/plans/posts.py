@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from labelscope.functions.dates import days_between, parse_post_date
 from labelscope.functions.text import code_point_length, raw_csv_length
-from labelscope.operators.joins import attach_by_key
 from labelscope.operators.logistic import fit_one_vs_rest
 from labelscope.operators.metrics import classification_metrics, confusion_counts
 from labelscope.operators.models import (
@@ -132,9 +131,11 @@ def feature_rows(kept: DataFrame) -> DataFrame:
 
     The count leaks the label on purpose (it includes the row itself and
     later posts); see :func:`prior_closed_counts` for the leak-free count.
+    An author with very many posts is split over several tasks by Spark's
+    adaptive join.
     """
     counts = owner_counts(kept)
-    return attach_by_key(base_features(kept), counts, ["owner_id"]).withColumn(
+    return base_features(kept).join(counts, "owner_id").withColumn(
         "closed_count", F.col("closed_count").cast("int")
     )
 
@@ -284,7 +285,7 @@ def post_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_id_sets(kept: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per kept row (identified by ``_row``): its columns and sorted distinct tag ``indices``."""
     tags = kept.select("_row", F.explode(F.array_distinct(tags_of(kept))).alias("tag"))
-    pairs = attach_by_key(tags, vocabulary, ["tag"])
+    pairs = tags.join(vocabulary, "tag")
     ids = pairs.groupBy("_row").agg(F.array_sort(F.collect_list("tag_id")).alias("indices"))
     return kept.join(ids, "_row", "left").withColumn(
         "indices", F.coalesce("indices", F.array().cast("array<int>"))
@@ -326,18 +327,18 @@ def posts_libsvm_export(
 def balanced_sample(features: DataFrame, seed: int = 1) -> DataFrame:
     """All rows with label 1 and as many with label 0, drawn without replacement.
 
-    Rows with label 0 are taken in the order of a keyed hash of their content,
-    so the draw depends on the rows and the seed only. Equal rows are counted
-    together and taken up to the number still wanted.
+    Rows with label 0 are taken in the order of a keyed hash of their content
+    and of their number among equal rows, so the draw depends on the rows and
+    the seed only, and each copy of a row has a chance of its own.
     """
     closed = features.filter("label = 1")
     wanted = closed.count()
-    draw = F.sha2(F.concat(F.lit(f"{seed} "), F.to_json(F.struct(*features.columns))), 256)
-    open_rows = features.filter("label = 0").groupBy(*features.columns).agg(F.count(F.lit(1)).alias("_n"))
-    placed = running_totals(open_rows.withColumn("_draw", draw), "_draw", {"_before": "_n"})
-    taken = F.least(F.col("_n"), F.lit(wanted) - F.col("_before")).cast("int")
-    drawn = placed.filter(F.col("_before") < wanted).withColumn("_copy", F.explode(F.array_repeat(F.lit(1), taken)))
-    return closed.unionByName(drawn.select(*features.columns))
+    content = F.to_json(F.struct(*features.columns))
+    open_rows = features.filter("label = 0").groupBy(*features.columns).agg(F.count(F.lit(1)).cast("int").alias("_n"))
+    copies = open_rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_n")))
+    draw = F.sha2(F.concat_ws(" ", F.lit(str(seed)), F.col("_copy").cast("string"), content), 256)
+    placed = with_row_index(copies.withColumn("_draw", draw), "_draw", name="_place")
+    return closed.unionByName(placed.filter(F.col("_place") < wanted).select(*features.columns))
 
 
 def posts_balanced_sample(
@@ -660,7 +661,7 @@ def apply_post_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id
     counts = rows.groupBy("owner_id").agg(
         F.count(F.lit(1)).alias("n_posts"), F.sum("label").cast("int").alias("closed_count")
     )
-    updated = attach_by_key(rows, counts, ["owner_id"]).select(*INCREMENTAL_COLUMNS)
+    updated = rows.join(counts, "owner_id").select(*INCREMENTAL_COLUMNS)
     return commit(spark, table, updated, version + 1, {"batches": sorted(done | {batch_id})})
 
 

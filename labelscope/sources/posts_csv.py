@@ -21,6 +21,7 @@ RAW_COLUMNS = [
     "title", "body", "tag1", "tag2", "tag3", "tag4", "tag5", "closed_at", "status",
 ]
 CONVERTED_COLUMNS = [c if c != "body" else "body_length" for c in RAW_COLUMNS]
+TEXT_COLUMNS = ["created_at", "owner_created_at", "tag1", "tag2", "tag3", "tag4", "tag5", "closed_at", "status"]
 CORRUPT = "_corrupt_record"
 
 
@@ -72,10 +73,22 @@ def converted_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def one_line(text: str) -> F.Column:
+    """Text with line breaks written as ``\\n`` and ``\\r``, and a backslash as ``\\s``."""
+    escaped = F.replace(F.col(text), F.lit("\\"), F.lit("\\s"))
+    return F.replace(F.replace(escaped, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
+def with_line_breaks(text: str) -> F.Column:
+    """The text that :func:`one_line` was given."""
+    broken = F.replace(F.replace(F.col(text), F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+    return F.replace(broken, F.lit("\\s"), F.lit("\\"))
+
+
 def write_converted_csv(df: DataFrame, path: str) -> str:
-    """Headerless CSV, one line per record, quoting only where needed."""
+    """Headerless CSV, quoting only where needed; line breaks are escaped, so each record is one line."""
     (
-        df.write.mode("errorifexists")
+        df.withColumns({c: one_line(c) for c in TEXT_COLUMNS}).write.mode("errorifexists")
         .option("header", "false")
         .option("quote", '"')
         .option("escape", '"')
@@ -123,6 +136,7 @@ def read_converted_posts(spark: SparkSession, path: str, out_dir: str) -> DataFr
         {"quote": '"', "escape": '"', "mode": "PERMISSIVE"},
     )
     rec = lines.select("line", fields.alias("r")).select("line", "r.*")
+    rec = rec.withColumns({c: with_line_breaks(c) for c in TEXT_COLUMNS})
     typed = rec.select(
         "line",
         _as_int("post_id", "bigint").alias("post_id"),

@@ -10,10 +10,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from labelscope.operators.models import fit_logistic_sparse
 from labelscope.plans import baskets as bx
 from labelscope.plans import posts as px
 from labelscope.plans import vectors as vx
-from labelscope.sources.posts_csv import convert_raw_posts
+from labelscope.sources.posts_csv import convert_raw_posts, read_converted_posts, write_converted_csv
 from labelscope.streaming.jobs import owner_counts_stream
 
 
@@ -257,24 +258,32 @@ def test_owner_counts_stream_restarts_without_double_counting(spark, sf001):
     assert got == expected
 
 
-def test_sparse_logistic_fallback_agrees_with_newton(spark, monkeypatch):
-    from labelscope.operators import models
-
-    # Made-up sparse 0/1 rows with overlapping classes.
+def test_sparse_logistic_equals_newton(spark):
+    """The 0/1 rows are made up, with overlapping classes."""
     rng = np.random.default_rng(4)
     rows = []
     for i in range(600):
-        y = float(i % 2)
-        marker = rng.random() < (0.7 if y else 0.2)
+        marker = rng.random() < (0.7 if i % 2 else 0.2)
         active = sorted({int(j) for j in rng.integers(0, 6, 3)} | ({6} if marker else set()))
-        rows.append((active, y, [-1, i % 3]))
-    df = spark.createDataFrame(rows, "indices array<int>, label double, models array<int>")
-    newton = models.fit_logistic_sparse(df, 7, members="models")
-    monkeypatch.setattr(models, "NEWTON_MAX_WIDTH", 0)
-    lbfgs = models.fit_logistic_sparse(df, 7, members="models")
-    assert set(newton) == set(lbfgs)
-    for key in newton:
-        assert lbfgs[key] == pytest.approx(newton[key], abs=1e-4)
+        rows.append((active, float(i % 2), [-1, i % 3]))
+    got = fit_logistic_sparse(spark.createDataFrame(rows, "indices array<int>, label double, models array<int>"), 7, "models")
+    assert set(got) == {-1, 0, 1, 2}
+    for model, weights in got.items():
+        mine = [r for r in rows if model in r[2]]
+        x = np.array([[float(j in r[0]) for j in range(7)] for r in mine])
+        assert weights == pytest.approx(newton_logistic(x, np.array([r[1] for r in mine])), abs=2e-3)
+
+
+def test_converted_text_keeps_its_line_breaks(spark, tmp_path):
+    """The post is made up; its tags hold line breaks, backslashes, commas and quotes."""
+    tags = ["a\nb", "c\\n\r\n", 'd,"e"', "\\s", None]
+    rows = [(1, "2013-01-02", 5, "2012-01-02", 1, 2, "", 10, *tags, None, "open")]
+    names = "post_id long, created_at string, owner_id long, owner_created_at string, reputation int, answer_count int, title string, body_length int"
+    names += ", tag1 string, tag2 string, tag3 string, tag4 string, tag5 string, closed_at string, status string"
+    write_converted_csv(spark.createDataFrame(rows, names), f"{tmp_path}/converted")
+    assert spark.read.text(f"{tmp_path}/converted").count() == 1
+    got = read_converted_posts(spark, f"{tmp_path}/converted", str(tmp_path)).first()
+    assert [got[f"tag{i}"] for i in range(1, 6)] == tags and got.status == "open"
 
 
 def test_keyed_table_skips_a_half_written_version(spark):

@@ -32,6 +32,14 @@ def test_balanced_sample(spark):
     assert px.balanced_sample(few).filter("label = 0").count() == 20
 
 
+def test_copies_of_a_row_are_drawn_one_by_one(spark):
+    """Of 1,000 equal open rows about 300 are drawn, as the overall share says, whatever the seed."""
+    rows = [(7 if i < 1000 else i, int(i >= 3000)) for i in range(3900)]
+    df = spark.createDataFrame(rows, "post_id long, label int")
+    for seed in range(1, 5):
+        assert abs(px.balanced_sample(df, seed).filter("post_id = 7").count() - 300) < 127
+
+
 def test_balanced_posts(spark, sf001):
     counts = Counter(r.label for r in px.posts_balanced_sample(spark, sf001).collect())
     assert counts[0] == counts[1] > 0

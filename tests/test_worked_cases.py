@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -223,11 +224,21 @@ def test_running_totals_over_ranges_of_one_and_of_many_groups(spark, descending)
                 assert got[(g, row.v)] == before
 
 
-def test_counts_of_an_owner_with_a_third_of_all_rows(spark):
-    from labelscope.operators.joins import attach_by_key
-
-    rows = spark.range(3000).select("id", F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("owner"))
-    counts = rows.groupBy("owner").agg(F.count(F.lit(1)).alias("n"))
-    got = {r.id: r.n for r in attach_by_key(rows, counts, ["owner"]).collect()}
-    assert len(got) == 3000
-    assert all(n == (1001 if i % 3 == 0 or i == 7 else 1) for i, n in got.items())
+@pytest.mark.parametrize("by", [[], ["g"]])
+def test_midranks_of_values_that_fill_several_ranges(spark, by):
+    """A third of all rows share one value in each group; missing groups form one of their own."""
+    draw = np.random.default_rng(9)
+    values = np.where(draw.random(4000) < 0.4, 5.0, draw.integers(0, 12, 4000))
+    groups = draw.choice(["a", "b", None], 4000)
+    rows = [(i, g, float(v)) for i, (g, v) in enumerate(zip(groups, values))] + [(-1, "a", None), (-2, "a", float("nan"))]
+    table = spark.createDataFrame(rows, "id long, g string, v double").repartition(6)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = midranks(table, "v", by)
+        assert ranked.columns == ["id", "g", "v", "midrank"]
+        got = {r.id: r.midrank for r in ranked.collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    local = pd.DataFrame(rows[:-2], columns=["id", "g", "v"]).fillna({"g": "none"})
+    expected = (local.groupby("g")["v"] if by else local["v"]).rank(method="average")
+    assert got == {-1: None, -2: None} | dict(zip(local["id"], expected))
