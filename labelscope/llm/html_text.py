@@ -8,7 +8,8 @@ and headings between blank lines, list markers, and table cells in columns.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -66,28 +67,24 @@ class Element:
 def parse(html: str) -> Element:
     """Build the element tree of a page; broken markup never fails."""
     root = Element("html")
-    stack, open_tags, at = [root], Counter(), 0
-
-    def close(tags: set[str], within: set[str]) -> None:
-        """End the outermost open element of ``tags`` that is not outside one of ``within``."""
-        if not any(open_tags[t] for t in tags):
-            return
-        cut = None
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag in within:
-                break
-            if stack[depth].tag in tags:
-                cut = depth
-        if cut is not None:
-            open_tags.subtract(e.tag for e in stack[cut:])
-            del stack[cut:]
+    stack, at = [root], 0
+    depths: defaultdict[str, list[int]] = defaultdict(list)
+
+    def close(tags: set[str], within: set[str], all_open: bool = False) -> None:
+        """End the innermost open element of ``tags`` inside the nearest of ``within``, or all of them."""
+        edge = max((depths[t][-1] for t in within if depths[t]), default=0)
+        inside = [depths[t][bisect_right(depths[t], edge) if all_open else -1] for t in tags if depths[t] and depths[t][-1] > edge]
+        if inside:
+            cut = min(inside) if all_open else max(inside)
+            while len(stack) > cut:
+                depths[stack.pop().tag].pop()
 
     def start(tag: str, attributes: str = "") -> None:
         element = Element(tag, attributes)
         stack[-1].children.append(element)
         if tag not in VOID:
+            depths[tag].append(len(stack))
             stack.append(element)
-            open_tags[tag] += 1
 
     look = 0
     while (less := html.find("<", look)) >= 0:
@@ -104,23 +101,22 @@ def parse(html: str) -> Element:
         if found[1]:
             close({tag}, {"table", "td", "th"} - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else {"table"} - {tag})
             continue
-        if open_tags["head"] and tag not in IN_HEAD:
+        if depths["head"] and tag not in IN_HEAD:
             close({"head"}, set())
         if tag in BLOCK:
-            close({"p"}, {"table", "td", "th", "button", "object"})
+            close({"p"}, {"table", "td", "th", "button", "object"}, all_open=True)
         if tag in IMPLIED_ENDS:
-            close(*IMPLIED_ENDS[tag])
-        if tag in ("td", "th") and stack[-1].tag != "tr" and open_tags["table"]:
+            close(*IMPLIED_ENDS[tag], all_open=True)
+        if tag in ("td", "th") and stack[-1].tag != "tr" and depths["table"]:
             start("tr")
-        if tag in ("html", "body") and (tag == "html" or open_tags["body"]):
+        if tag in ("html", "body") and (tag == "html" or depths["body"]):
             continue
         start(tag, found[3])
         if tag in RAW:
             end = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I).search(html, at)
             stack[-1].children.append(html[at : end.start() if end else len(html)])
             at = look = end.end() if end else len(html)
-            stack.pop()
-            open_tags[tag] -= 1
+            depths[stack.pop().tag].pop()
     if at < len(html):
         stack[-1].children.append(unescape(html[at:]))
     return root
@@ -241,7 +237,11 @@ def page_text(html: str | None) -> str:
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """Return page_id and text of every page (page_id, html); other columns are ignored."""
+    """Return page_id and text of every page (page_id, html), one row per row; other columns are ignored.
+
+    Repeated pages come out as often as they went in, an empty table stays
+    empty. Time grows in proportion to a page's length.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):

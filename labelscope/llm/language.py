@@ -30,8 +30,12 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def letters_only(text: str | None) -> str:
-    """Lower-case words with single spaces between; empty without a letter."""
-    return _NOT_LETTERS.sub(" ", text or "").strip().lower()
+    """Lower-case words with single spaces between; empty without a letter.
+
+    Signs such as a half or a Roman numeral are no letters, though they may stand in words.
+    """
+    words = _NOT_LETTERS.sub(" ", text or "").strip().lower()
+    return words if any(map(str.isalpha, words)) else ""
 
 
 def sample_texts(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> dict[str, list[str]]:

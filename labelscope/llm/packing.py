@@ -41,13 +41,14 @@ def binary_lengths(tokens: int, longest: int = LONGEST) -> list[int]:
     return [longest] * full + [1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
 
 
-def pack(docs: DataFrame, vocabulary_dir: str | None = None, longest: int = LONGEST) -> DataFrame:
+def pack(docs: DataFrame, vocabulary_dir: str | None = None, longest: int = LONGEST, with_ids: bool = True) -> DataFrame:
     """Return one row per sequence: its document, place, token ids and bucket.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. A null or
     empty text is the end-of-document token alone. ``longest`` must be a power
     of two. Repeated documents are packed once each. Documents are cut where
     they lie: no row is shuffled, and ``sequence_id`` is unique, not gapless.
+    Without ``with_ids`` the ids are null, for jobs that need only the cuts.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
@@ -67,8 +68,10 @@ def pack(docs: DataFrame, vocabulary_dir: str | None = None, longest: int = LONG
                     rows.append((doc, start, length, zlib.crc32(memoryview(ids)[4 * start : 4 * (start + length)]), total))
                     start += length
             doc, start, length, crc, total = (list(c) for c in zip(*rows))
-            bounds = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(parts), "<i4")))
+            ids = pa.nulls(len(doc), _COLUMNS["ids"])
+            if with_ids:
+                bounds = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(parts), "<i4")))
             columns = {"doc_id": doc, "start": start, "length": length, "ids": ids, "ids_crc32": crc, "doc_tokens": total}
             yield pa.record_batch([c if c is ids else pa.array(c, _COLUMNS[n]) for n, c in columns.items()], schema=pa.schema(_COLUMNS))
 
@@ -85,4 +88,4 @@ def write_buckets(packed: DataFrame, path: str) -> None:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sequence of the documents table, with a checksum in place of its ids."""
-    return pack(read_table(spark, data_dir, "documents")).drop("ids")
+    return pack(read_table(spark, data_dir, "documents"), with_ids=False).drop("ids")

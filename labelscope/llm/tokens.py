@@ -11,7 +11,10 @@ import tiktoken
 
 #: The split pattern that belongs to the vocabulary file.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+#: White space as the vocabulary's pattern knows it, and the parts that it never joins.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_PARTS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_END = "<|endoftext|>"
 _MEMORY_WORDS = 600_000
 _LONGEST_KEPT = 64
 
@@ -21,48 +24,32 @@ def tokenizer_dir(path: str | None) -> str:
     return path or os.environ["TOKENIZER_DIR"]
 
 
-class ByteBpe:
+class ByteBpe(dict):
     """Token ids of texts as packed little-endian 32-bit integers.
 
-    The split pattern never joins a non-space to the space after it, so a text
-    may be cut before any single space and its parts encoded alone. Most parts
-    are words met before; their ids come from memory, which is emptied when it
-    holds 600,000 words.
+    The split pattern never joins a word to the white space after it, so a text
+    is cut into words, each with one space before it, and runs of white space.
+    Most were met before; their ids come from memory, which is emptied when it
+    holds 600,000 of them. Very long words are encoded anew each time.
     """
 
     def __init__(self, ranks_file: bytes):
+        super().__init__()
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, ranks_file.splitlines())}
-        self.encoding = tiktoken.Encoding(
-            "corpus", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)}
-        )
-        self.memory: dict[str, bytes | None] = {}
+        self.encoding = tiktoken.Encoding("corpus", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={_END: len(ranks)})
 
     def ids(self, text: str) -> bytes:
         return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
-    def _look_up(self, words: list[str]) -> dict[str, bytes | None]:
-        """Ids of ' word' for each word; None where white space follows white space."""
-        memory = self.memory
-        new = set(words).difference(memory)
-        if not new:
-            return memory
-        if len(memory) + len(new) > _MEMORY_WORDS:
-            memory.clear()
-            new = set(words)
-        found = {w: None if not w or w[0].isspace() else self.ids(" " + w) for w in new}
-        long = {w for w in found if len(w) > _LONGEST_KEPT}
-        memory.update((w, v) for w, v in found.items() if w not in long)
-        return memory | {w: found[w] for w in long} if long else memory
+    def __missing__(self, part: str) -> bytes:
+        found = np.array(self.encoding.encode_ordinary(part), "<u4").tobytes()
+        if len(part) <= _LONGEST_KEPT:
+            if len(self) >= _MEMORY_WORDS:
+                self.clear()
+            self[part] = found
+        return found
 
     def encode(self, text: str) -> bytes:
-        first, *words = text.split(" ")
-        known = self._look_up(words)
-        try:
-            return b"".join([self.ids(first), *map(known.__getitem__, words)])
-        except TypeError:  # a None: runs of white space, which the pattern splits by what follows
-            first, *words = _BETWEEN_WORDS.split(text)
-            return b"".join([self.ids(first), *map(self._look_up(words).__getitem__, words)])
-
-
-def as_array(ids: bytes) -> np.ndarray:
-    return np.frombuffer(ids, "<u4")
+        if _END in text:  # white space before this mark is split differently
+            return self.ids(text)
+        return b"".join(map(self.__getitem__, _PARTS.findall(text)))

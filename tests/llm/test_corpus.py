@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -18,7 +19,8 @@ from tokenizers import Tokenizer
 from labelscope.llm import cover_tree, fixity, html_text, language, packing, quality, quotations, set_join, sharding, vector_search, word_bpe
 
 WORDS = "amber basin cedar delta ember fjord grove haven inlet jetty knoll ledge marsh notch oasis plain quarry ridge shoal tarn".split()
-ODD = [None, "", " \n\t", "one", "A b", "\x1c x", "é ́ 漢字 🙂", "a  b\n\n c ", "<|endoftext|> x", "it's 's"]
+#: Words too long for the token memory, white space of all kinds, signs that are no letters.
+ODD = ["y" * 70 + " " + "z" * 90, "a\x85\u3000b \r\n\n c", "½ ²", None, "", " \n\t", "one", "A b", "\x1c x", "é ́ 漢字 🙂", "a  b\n\n c ", "<|endoftext|> x", "it's 's"]
 
 
 @pytest.fixture(scope="module")
@@ -117,7 +119,8 @@ def test_language_accuracy_on_held_out_documents(spark, sf001):
     found = language.identified_documents(spark, sf001).filter("held_out")
     known = found.join(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
     assert known.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
-    assert language.classify("123 !", {}) == ("und", 0.0)
+    by_language = language.compressors({"en": ["one"], "de": ["eins"]})
+    assert {language.classify(t, by_language) for t in (None, "", "123 !", "½ ²", "Ⅻ")} == {("und", 0.0)}
 
 
 @pytest.mark.parametrize("rows", [0, 1, 3, 8, 1003])
@@ -175,6 +178,29 @@ def test_page_layout():
     assert html_text.page_text("<b>" * 5000 + "deep") == "deep"
 
 
+def test_end_tags_close_the_innermost_element():
+    assert html_text.page_text('<div style="display:none"><div>x</div>secret</div>seen') == "seen"
+    assert html_text.page_text("<ol><li>a<ol><li>b</li></ol></li><li>c</li></ol>") == "1. a\n   1. b\n2. c"
+    assert html_text.page_text("<div><p>a</div>b") == "a\n\nb"
+
+
+def test_time_of_a_page_grows_with_its_length():
+    def seconds(n):
+        page = "<b>" * n + "<i>y</i>" * n
+        began = time.process_time()
+        assert html_text.page_text(page) == "y" * n
+        return time.process_time() - began
+
+    seconds(1000)
+    assert seconds(40_000) < 40 * max(seconds(4000), 0.01)
+
+
+def test_repeated_pages_and_empty_tables(spark):
+    pages = spark.createDataFrame([(1, "<p>a"), (1, "<p>a"), (None, None)], "page_id long, html string")
+    assert sorted((r.page_id or 0, r.text) for r in html_text.extract(pages).collect()) == [(0, ""), (1, "a"), (1, "a")]
+    assert html_text.extract(pages.filter("false")).count() == 0
+
+
 def test_quotes_link_replies(spark):
     first, second = "The harbour bridge opens at nine tomorrow.", "Then we should take the northern road instead."
     rows = [(1, first), (2, f"Ann wrote:\n> {first}\n\n{second}"), (3, f"> > {first}\n> {second}\nAgreed."), (4, "An unrelated note about gardening."), (5, None)]
