@@ -20,7 +20,7 @@ from labelscope.llm import cover_tree, fixity, html_text, language, packing, qua
 
 WORDS = "amber basin cedar delta ember fjord grove haven inlet jetty knoll ledge marsh notch oasis plain quarry ridge shoal tarn".split()
 #: Words too long for the token memory, white space of all kinds, signs that are no letters.
-ODD = ["y" * 70 + " " + "z" * 90, "a\x85\u3000b \r\n\n c", "½ ²", None, "", " \n\t", "one", "A b", "\x1c x", "é ́ 漢字 🙂", "a  b\n\n c ", "<|endoftext|> x", "it's 's"]
+ODD = ["y" * 70 + " " + "z" * 90, "a\x85\u3000b \r\n\n c", "½ ²", None, "", " \n\t", "one", "A b", "\x1c x", "é ́ 漢字 🙂", "a  b\n\n c ", "<|endoftext|> x", "it's 's", "a #1\n\na #1\n b\na #1 \n", "<|>\n<|>\n<|>"]
 
 
 @pytest.fixture(scope="module")
@@ -96,6 +96,8 @@ def test_quality_measures_equal_brute_force(docs):
         often = Counter(windows)
         inside = {i + k for i, w in enumerate(windows) if often[w] > 1 for k in range(5)}
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(inside))
+        lines = [line for line in (texts[r.doc_id] or "").split("\n") if _words(line)]
+        assert (r.n_symbols, r.n_dup_lines) == (len(re.findall("[#*$%&|<>]", texts[r.doc_id] or "")), len(lines) - len(set(lines)))
         assert r.base_failed == (len(words) < 10 or 100 * len(inside) > 20 * len(words))
         assert not (r.base_failed and r.kept)
 
