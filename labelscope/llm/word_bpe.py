@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -61,32 +62,36 @@ def _unpacked(data: bytes, width: int) -> np.ndarray:
 
 
 class _Chunk:
-    """Texts of one task as numbers into a list of their distinct words."""
+    """Distinct words of some texts of one task and, with ``texts``, those texts as numbers into their list."""
 
-    def __init__(self, name: int):
-        self.name, self.words, self.doc_ids, self.numbers = name, {}, [], []
+    def __init__(self, name: int, texts: bool):
+        self.name, self.texts, self.words, self.size = name, texts, {}, 0
+        self.doc_ids, self.counts, self.numbers = [], [], []
 
     def add(self, doc_id: int, text: str | None) -> None:
         words, known = split_words(text), self.words
         for w in dict.fromkeys(words):
             known.setdefault(w, len(known))
         self.doc_ids.append(doc_id)
-        self.numbers.append(np.fromiter(map(known.__getitem__, words), np.uint32, len(words)))
+        self.counts.append(len(words))
+        self.size += len(words)
+        if self.texts:
+            self.numbers.append(np.fromiter(map(known.__getitem__, words), np.uint32, len(words)))
 
     def full(self) -> bool:
-        return len(self.words) >= CHUNK_DISTINCT or sum(map(len, self.numbers)) >= CHUNK_WORDS
+        return len(self.words) >= CHUNK_DISTINCT or self.size >= CHUNK_WORDS
 
-    def rows(self, buckets: int, texts: bool) -> Iterator[dict]:
+    def rows(self, buckets: int) -> Iterator[dict]:
         """The word lists by bucket, or else the texts as word numbers."""
         encoded = [w.encode() for w in self.words]
         place = np.fromiter((zlib.crc32(w) % buckets for w in encoded), np.int64, len(encoded))
         check = zlib.crc32(b"\n".join(encoded))
         common = {"chunk": self.name, "check": check}
-        if texts:
+        if self.texts:
             numbers = np.concatenate(self.numbers) if self.numbers else np.empty(0)
             yield common | {
                 "bucket": -1, "payload": _packed(numbers, 4), "doc_ids": self.doc_ids,
-                "counts": [len(n) for n in self.numbers], "buckets": _packed(place, 4),
+                "counts": self.counts, "buckets": _packed(place, 4),
             }
             return
         order = np.argsort(place, kind="stable")
@@ -111,16 +116,16 @@ def encode(docs: DataFrame, vocabulary_dir: str | None = None) -> DataFrame:
     def chunks(texts: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             name = TaskContext.get().partitionId() << 32
-            chunk = _Chunk(name)
+            chunk = _Chunk(name, texts)
             for batch in slices(batches, "text"):
                 for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                     chunk.add(doc_id, text)
                 if chunk.full():
-                    yield pa.RecordBatch.from_pylist(list(chunk.rows(buckets, texts)), _SCHEMA)
+                    yield pa.RecordBatch.from_pylist(list(chunk.rows(buckets)), _SCHEMA)
                     name += 1
-                    chunk = _Chunk(name)
+                    chunk = _Chunk(name, texts)
             if chunk.doc_ids:
-                yield pa.RecordBatch.from_pylist(list(chunk.rows(buckets, texts)), _SCHEMA)
+                yield pa.RecordBatch.from_pylist(list(chunk.rows(buckets)), _SCHEMA)
 
         return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _ROWS)
 
@@ -130,15 +135,17 @@ def encode(docs: DataFrame, vocabulary_dir: str | None = None) -> DataFrame:
         tokenizer = Tokenizer.from_str(vocabulary.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        found: dict[bytes, np.ndarray] = {}
+        found: dict[bytes, bytes] = {}
         answers = []
         for payload in lists.column("payload").to_pylist():
             words = zstandard.decompress(payload).split(b"\n")
             new = [w for w in words if w not in found]
             ids = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            found.update((w, np.array(e.ids, "<u4")) for w, e in zip(new, ids))
+            found.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, ids))
             answer = [found[w] for w in words]
-            answers.append(len(words).to_bytes(4, "little") + _packed(np.concatenate([[len(a) for a in answer], *answer]), 4))
+            lengths = np.fromiter(map(len, answer), np.int64, len(answer)) // 4
+            numbers = np.concatenate([lengths, np.frombuffer(b"".join(answer), np.uint32)])
+            answers.append(len(words).to_bytes(4, "little") + _packed(numbers, 4))
         return lists.set_column(lists.schema.get_field_index("payload"), "payload", pa.array(answers, pa.binary()))
 
     def assemble(rows: pa.Table) -> pa.Table:
