@@ -1,17 +1,20 @@
 """Per-feature and per-class statistics of labelled vectors.
 
-Vectors are ``array<double>`` columns. Every statistic is computed from the
+Vectors are ``array<double>`` columns. Sums and means are computed from the
 non-zero entries only and completed with the zero count derived from row
 totals, so sparse inputs (hundreds of mostly-zero features) cost in
-proportion to their stored entries, not their width.
+proportion to their stored entries, not their width. Covariances are sums of
+matrix products.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def nonzero_entries(df: DataFrame, by: Sequence[str], features: str = "features") -> DataFrame:
@@ -110,65 +113,37 @@ def class_scatter(
     """Sum of centred cross-products per ``by`` group and position pair i <= j.
 
     Returns ``by``, ``i``, ``j``, ``n`` (group rows) and ``scatter`` =
-    sum over rows of (x_i - m_i)(x_j - m_j). Rows with both entries non-zero
-    are aggregated around their own means. All other rows have a product of 0,
-    so their part follows from their means alone. Adding the two parts as
-    variances of subgroups are added keeps the digits when means are large,
-    and zeros cost nothing.
+    sum over rows of (x_i - m_i)(x_j - m_j). The group means are taken off
+    first. Each task then adds up one matrix per group by matrix products, so
+    wide vectors cost no row per pair of positions; a task holds as many
+    matrices as it meets groups, which must be few.
     """
     by = list(by)
-    entries = F.filter(
-        F.transform(F.col(features), lambda v, i: F.struct(i.alias("f"), v.alias("v"))),
-        lambda e: e["v"] != 0,
-    )
-    staged = df.select(*by, entries.alias("_nz"))
-    pairs = F.flatten(
-        F.transform(
-            F.col("_nz"),
-            lambda a: F.transform(
-                F.filter(F.col("_nz"), lambda b: b["f"] >= a["f"]),
-                lambda b: F.struct(a["f"].alias("i"), b["f"].alias("j"), a["v"].alias("x"), b["v"].alias("y")),
-            ),
-        )
-    )
-    products = (
-        staged.select(*by, F.explode(pairs).alias("_p"))
-        .groupBy(*by, F.col("_p.i").alias("i"), F.col("_p.j").alias("j"))
-        .agg(
-            F.count(F.lit(1)).alias("_k"),
-            F.avg("_p.x").alias("_ai"),
-            F.avg("_p.y").alias("_aj"),
-            F.covar_pop("_p.x", "_p.y").alias("_c"),
-        )
-    )
-    means = class_means(df, by, features)
-    sizes = group_sizes(df, by, features)
-    grid = sizes.select(
-        *by, "n", F.explode(F.sequence(F.lit(0), F.col("d") - 1)).alias("i"), "d"
-    ).select(*by, "n", "i", F.explode(F.sequence(F.col("i"), F.col("d") - 1)).alias("j"))
-    mi = means.select(*by, F.col("feature").alias("i"), F.col("mean").alias("_mi"))
-    mj = means.select(*by, F.col("feature").alias("j"), F.col("mean").alias("_mj"))
-    n, k, mi_, mj_ = F.col("n"), F.col("_k"), F.col("_mi"), F.col("_mj")
-    rest = n - k
-    bi, bj = (n * mi_ - k * F.col("_ai")) / rest, (n * mj_ - k * F.col("_aj")) / rest
-    between = (F.col("_ai") - bi) * (F.col("_aj") - bj) * k * rest / n
-    scatter = (
-        F.when(k.isNull(), -n * mi_ * mj_)
-        .when(rest == 0, k * F.col("_c"))
-        .otherwise(k * F.col("_c") - rest * bi * bj + between)
-    )
-    return (
-        grid.join(products, [*by, "i", "j"], "left")
-        .join(mi, [*by, "i"])
-        .join(mj, [*by, "j"])
-        .select(
-            *by,
-            F.col("i").cast("int").alias("i"),
-            F.col("j").cast("int").alias("j"),
-            n.cast("long").alias("n"),
-            scatter.alias("scatter"),
-        )
-    )
+    keys = [df.schema[c] for c in by]
+    schema = T.StructType([*keys, T.StructField("i", T.IntegerType()), T.StructField("n", T.LongType()), T.StructField("row", T.ArrayType(T.DoubleType()))])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[tuple, list] = {}
+        types: list[pa.DataType] = []
+        for batch in batches:
+            types = [batch.column(c).type for c in by]
+            places: dict[tuple, list[int]] = {}
+            for place, key in enumerate(zip(*(batch.column(c).to_pylist() for c in by)) if by else [()] * batch.num_rows):
+                places.setdefault(key, []).append(place)
+            for key, rows in places.items():
+                x = batch.column("_x").take(pa.array(rows)).flatten().to_numpy().reshape(len(rows), -1)
+                found = total.setdefault(key, [0, 0.0])
+                found[0] += len(rows)
+                found[1] = found[1] + x.T @ x
+        for key, (n, products) in total.items():
+            width = len(products)
+            columns = [pa.array([k] * width, t) for k, t in zip(key, types)]
+            columns += [pa.array(range(width), pa.int32()), pa.array([n] * width, pa.int64()), pa.array(list(products), pa.list_(pa.float64()))]
+            yield pa.record_batch(columns, [*by, "i", "n", "row"])
+
+    centred = center(df, by, features).select(*by, F.col(features).alias("_x"))
+    parts = centred.mapInArrow(add, schema).select(*by, "i", "n", F.posexplode("row").alias("j", "part")).filter("i <= j")
+    return parts.groupBy(*by, "i", "j").agg(F.sum("n").alias("n"), F.sum("part").alias("scatter"))
 
 
 def class_covariance(

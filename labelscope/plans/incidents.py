@@ -20,13 +20,12 @@ from labelscope.operators.roc import roc_auc
 from labelscope.session import output_dir, shared_dir
 from labelscope.sources.libsvm import libsvm_dense_line
 from labelscope.sources.sinks import write_lines, write_table
-from labelscope.sources.tables import read_table
+from labelscope.sources.tables import code_list, read_table
 
 # Exactly yyyy-MM-dd HH:mm:ss with a valid 24-hour time.
 EXACT_TIME = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)\z"
 NOON_SECONDS = 43_200
 DAY_SECONDS = 86_400
-MAX_DICTIONARY = 100_000
 INCIDENT_SCHEMA = T.StructType([
     T.StructField("incident_id", T.LongType()),
     T.StructField("category", T.StringType()),
@@ -42,33 +41,13 @@ def incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "incidents")
 
 
-def code_lookup(spark: SparkSession, data_dir: str, list_name: str) -> Column:
-    """A map column from code to its 0-based id in one closed list.
+def with_code_id(spark: SparkSession, data_dir: str, rows: DataFrame, name: str) -> DataFrame:
+    """Add ``<name>_id``, the 0-based place of column ``name`` in the code list of that name.
 
-    The lists are small closed dictionaries; the size check keeps the map a
-    plan constant only while that holds.
+    Names must match exactly (case and spaces count); unknown ones and null give null.
     """
-    rows = (
-        read_table(spark, data_dir, "code_lists")
-        .filter(F.col("list_name") == list_name)
-        .select("code", "code_id")
-        .distinct()
-        .limit(MAX_DICTIONARY + 1)
-        .collect()
-    )
-    if len(rows) > MAX_DICTIONARY:
-        raise ValueError(f"code list {list_name!r} is too large to use as a lookup map")
-    if not rows:
-        return F.create_map().cast("map<string,int>")
-    pairs = []
-    for r in sorted(rows, key=lambda r: r.code_id):
-        pairs += [F.lit(r.code), F.lit(r.code_id)]
-    return F.create_map(*pairs)
-
-
-def encode(lookup: Column, name: str) -> Column:
-    """Exact lookup of a name (case and spaces count); unknown or null gives null."""
-    return F.when(F.col(name).isNotNull(), F.element_at(lookup, F.col(name))).cast("int")
+    codes = code_list(spark, data_dir, name).select(F.col("code").alias(name), F.col("code_id").cast("int").alias(f"{name}_id"))
+    return rows.join(codes, name, "left")
 
 
 def seconds_of_day(c: str = "occurred_at") -> Column:
@@ -92,14 +71,11 @@ def week_sin_cos(day: Column) -> tuple[Column, Column]:
 
 
 def encoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = incidents(spark, data_dir)
-    return df.select(
-        "*",
-        encode(code_lookup(spark, data_dir, "category"), "category").alias("category_id"),
-        encode(code_lookup(spark, data_dir, "weekday"), "weekday").alias("weekday_id"),
-        encode(code_lookup(spark, data_dir, "district"), "district").alias("district_id"),
-        seconds_of_day().alias("seconds"),
-    )
+    """Incidents with the ids of their category, weekday and district, and the seconds of the day."""
+    rows = incidents(spark, data_dir)
+    for name in ("category", "weekday", "district"):
+        rows = with_code_id(spark, data_dir, rows, name)
+    return rows.withColumn("seconds", seconds_of_day())
 
 
 def incident_code_encode(
@@ -135,8 +111,8 @@ def incident_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_day_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded weekday on the unit circle, Sunday at angle 0."""
-    week_sin, week_cos = week_sin_cos(encode(code_lookup(spark, data_dir, "weekday"), "weekday"))
-    return incidents(spark, data_dir).select(
+    week_sin, week_cos = week_sin_cos(F.col("weekday_id"))
+    return with_code_id(spark, data_dir, incidents(spark, data_dir), "weekday").select(
         "incident_id", week_sin.alias("week_sin"), week_cos.alias("week_cos")
     )
 

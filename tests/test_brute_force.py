@@ -183,6 +183,21 @@ def test_basket_cross_validation_laws(spark, sf001):
     assert 0.0 <= r.cv_u <= 1.0 and 0.0 <= r.auc <= 1.0
 
 
+def test_covariance_of_wide_vectors_in_groups_of_different_width(spark):
+    from labelscope.operators.stats import class_scatter
+
+    rng = np.random.default_rng(5)
+    groups = {("a", 1): rng.normal(3, 1, (90, 300)), ("b", 0): rng.normal(0, 5, (40, 2)), ("b", 1): np.ones((1, 2))}
+    rows = [(*key, [float(v) for v in row]) for key, x in groups.items() for row in x]
+    df = spark.createDataFrame(rows, "g string, c int, features array<double>").repartition(5)
+    got = class_scatter(df, ["g", "c"]).toPandas()
+    for (g, c), x in groups.items():
+        part = got[(got.g == g) & (got.c == c)]
+        want = (x - x.mean(0)).T @ (x - x.mean(0))
+        assert len(part) == x.shape[1] * (x.shape[1] + 1) // 2 and set(part["n"]) == {len(x)}
+        assert np.abs(part["scatter"] - want[part["i"], part["j"]]).max() < 1e-8
+
+
 def test_covariance_keeps_its_digits_with_large_means_and_zeros(spark):
     from labelscope.operators.stats import class_scatter
 
