@@ -182,7 +182,8 @@ def incident_category_priors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_category_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """U of each of the seven features for every category against the rest."""
-    vec = incident_vectors(spark, data_dir)
+    shared_dir(spark)
+    vec = incident_vectors(spark, data_dir).checkpoint()
     long = vec.select(
         F.col("label").cast("int").alias("category_id"),
         F.posexplode("features").alias("feature", "value"),
