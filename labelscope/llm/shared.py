@@ -80,6 +80,17 @@ def _hang_on_least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield stars(held)
 
 
+def _shortened(pairs: DataFrame) -> DataFrame:
+    """Pairs of the same components, fewer where many lead from one node.
+
+    They are dealt by their greater node, so a member of a large group comes out
+    of one task and not of every task that saw the group. Adaptive execution
+    splits the share of a node that has very many pairs.
+    """
+    ordered = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    return ordered.hint("rebalance", F.col("a")).mapInArrow(_hang_on_least, "a long, b long")
+
+
 def _unsettled(pairs: DataFrame) -> int:
     """Number of nodes that hang on two others, or hang on one while others hang on them."""
     ends = pairs.selectExpr("inline(array(struct(a AS node, 1 AS hangs), struct(b AS node, 0 AS hangs)))")
@@ -90,16 +101,16 @@ def _unsettled(pairs: DataFrame) -> int:
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of (a, b) pairs of longs: (node, component), its least node.
 
-    Each task shortens the pairs that it reads, then two steps hang every node's
+    Each task shortens the pairs that it is dealt, then two steps hang every node's
     neighbours on its least neighbour. This repeats until each node hangs on its
     component's least one directly. Both steps only join and group pairs,
     so a node with very many neighbours is spread like any other rows. Each
     step's pairs are stored, which keeps plans short. Nodes without a pair to
     another node are not in the result.
     """
-    pairs = keep(edges.filter("a <> b").select("a", "b").mapInArrow(_hang_on_least, "a long, b long").distinct())
+    pairs = keep(_shortened(edges.filter("a <> b")).distinct())
     while _unsettled(pairs):
-        pairs = pairs.mapInArrow(_hang_on_least, "a long, b long")
+        pairs = _shortened(pairs)
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         hung = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
