@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from labelscope.operators.metrics import confusion_counts
 from labelscope.operators.ranks import truncated_is_one, u_from_counts, usable
+from labelscope.operators.score_sketches import auc_from_sketches, sketched
 from labelscope.plans.posts import closed_label, kept_posts
 from labelscope.sources.keyed_table import latest, merge_sum, upsert
 
@@ -151,3 +152,23 @@ def model_auc_stream(
     return u.join(conf, "model", "full").select(
         "model", "n_pos", "n_neg", "u", "tp", "fp", "fn", "tn"
     )
+
+
+def model_auc_sketch_stream(
+    spark: SparkSession, source: str, schema: T.StructType, table: str, checkpoint: str,
+    files_per_batch: int = 1,
+) -> DataFrame:
+    """Rank statistic per model over a stream of score files, within a small error.
+
+    The stream's state is one quantile sketch per model and class, whatever the
+    number of scores; :func:`model_auc_stream` is exact but keeps every distinct
+    score. A new checkpoint starts from the first file and replaces the stored
+    sketches.
+    """
+    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    used = rows.filter(F.col("label").isNotNull() & usable("score")).withColumn("positive", truncated_is_one("label"))
+    writer = sketched(used, ["model"]).writeStream.outputMode("update").foreachBatch(
+        _upsert_each_batch(spark, table, ["model", "positive"])
+    )
+    _run(writer, checkpoint)
+    return auc_from_sketches(latest(spark, table)[1], ["model"])
