@@ -350,7 +350,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     filters = bit_filter(met, "signature"), bit_filter(met.filter(F.col("n") > COMMON_SETS), "signature")
     meetings = keep(sign(filters).join(met, "signature"))
     sketched = first.join(described.select("doc_id", "sketch"), "doc_id").select("key", "size", "sketch")
-    families = components(_candidates(meetings, sketched, percent))
+    families = components(_candidates(meetings, sketched, percent), by_node=True)
     members = families.withColumnRenamed("node", "key").join(first, "key").select("doc_id", "size", F.col("component").alias("family"))
     members = keep(members)
     wanted = spark.sparkContext.broadcast(bit_filter(members, "doc_id"))
@@ -364,7 +364,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                 yield pa.record_batch([batch.column("doc_id"), lists], ["doc_id", "hashes"])
 
     sets = texts.mapInArrow(collect_sets, "doc_id long, hashes array<long>")
-    groups = components(_linked_members(members, sets, percent)).withColumnRenamed("node", "doc_id")
+    groups = components(_linked_members(members, sets, percent), by_node=True).withColumnRenamed("node", "doc_id")
     named = first.join(groups, "doc_id", "left").select("key", F.coalesce("component", "doc_id").alias("component_id"))
     alone = described.filter("key is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return described.join(named, "key").select("doc_id", "n_shingles", "component_id").unionByName(alone)

@@ -80,13 +80,15 @@ def _hang_on_least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield stars(held)
 
 
-def _shortened(pairs: DataFrame) -> DataFrame:
+def _shortened(pairs: DataFrame, by_node: bool) -> DataFrame:
     """Pairs of the same components, fewer where many lead from one node.
 
-    They are dealt by their greater node, so a member of a large group comes out
+    With ``by_node`` they are dealt by their greater node, so a member of a large group comes out
     of one task and not of every task that saw the group. Adaptive execution
     splits the share of a node that has very many pairs.
     """
+    if not by_node:
+        return pairs.mapInArrow(_hang_on_least, "a long, b long")
     ordered = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     return ordered.hint("rebalance", F.col("a")).mapInArrow(_hang_on_least, "a long, b long")
 
@@ -98,7 +100,7 @@ def _unsettled(pairs: DataFrame) -> int:
     return nodes.filter("hangs > 1 or hangs = 1 and least = 0").count()
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, by_node: bool = False) -> DataFrame:
     """Connected components of (a, b) pairs of longs: (node, component), its least node.
 
     Each task shortens the pairs that it is dealt, then two steps hang every node's
@@ -107,10 +109,13 @@ def components(edges: DataFrame) -> DataFrame:
     so a node with very many neighbours is spread like any other rows. Each
     step's pairs are stored, which keeps plans short. Nodes without a pair to
     another node are not in the result.
+
+    ``by_node`` suits large groups with many pairs for each node. Long chains are
+    shortened faster without it, as their pairs stay side by side.
     """
-    pairs = keep(_shortened(edges.filter("a <> b")).distinct())
+    pairs = keep(_shortened(edges.filter("a <> b").select("a", "b"), by_node).distinct())
     while _unsettled(pairs):
-        pairs = _shortened(pairs)
+        pairs = _shortened(pairs, by_node)
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         hung = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
