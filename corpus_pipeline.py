@@ -20,7 +20,7 @@ from labelscope.sources.tables import read_table
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return docs.join(kept.select("doc_id").hint("merge"), "doc_id", "left_semi").select(docs.columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ possible differences. Documents without enough others keep them all.
 
 The steps: equal sets become one; sets that share a segment, and whose sketches
 do not rule out a link, join a family; the sets of each family are compared;
-links become components.
+links become components. Tables with a row for each document, set or pair are
+joined by sorting and merging, so none of them passes through the driver.
 """
 
 from __future__ import annotations
@@ -268,7 +269,7 @@ def _candidates(meetings: DataFrame, sketched: DataFrame, percent: int) -> DataF
             may = [least_different(p, q) <= most_different(m + n, percent) for m, n, p, q in zip(*columns)]
             yield batch.select(["a", "b"]).filter(pa.array(may, pa.bool_()))
 
-    near = pairs.join(one, "a").join(two, "b").mapInArrow(screen, "a long, b long")
+    near = pairs.join(one.hint("merge"), "a").join(two.hint("merge"), "b").mapInArrow(screen, "a long, b long")
     many = meetings.filter((F.col("n") > COMMON_SETS) & (F.col("key") != F.col("low")))
     return near.unionByName(many.select(F.col("key").alias("a"), F.col("low").alias("b")))
 
@@ -293,10 +294,10 @@ def _linked_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda x: (x != F.col("own")) | (F.col("blocks") == 1))
     placed = (
-        members.join(blocks, "family").withColumn("own", own).withColumn("other", F.explode(others))
+        members.join(blocks.hint("merge"), "family").withColumn("own", own).withColumn("other", F.explode(others))
         .select("doc_id", "family", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))
     )
-    return placed.join(sets, "doc_id").groupBy("family", "left", "right").applyInArrow(compare, "a long, b long")
+    return placed.join(sets.hint("merge"), "doc_id").groupBy("family", "left", "right").applyInArrow(compare, "a long, b long")
 
 
 def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -348,10 +349,10 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     counts = sign(None).groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count(F.lit(1)).alias("n"))
     met = keep(counts.filter("low <> high").drop("high"))
     filters = bit_filter(met, "signature"), bit_filter(met.filter(F.col("n") > COMMON_SETS), "signature")
-    meetings = keep(sign(filters).join(met, "signature"))
-    sketched = first.join(described.select("doc_id", "sketch"), "doc_id").select("key", "size", "sketch")
+    meetings = keep(sign(filters).join(met.hint("merge"), "signature"))
+    sketched = first.join(described.select("doc_id", "sketch").hint("merge"), "doc_id").select("key", "size", "sketch")
     families = components(_candidates(meetings, sketched, percent), by_node=True)
-    members = families.withColumnRenamed("node", "key").join(first, "key").select("doc_id", "size", F.col("component").alias("family"))
+    members = families.withColumnRenamed("node", "key").join(first.hint("merge"), "key").select("doc_id", "size", F.col("component").alias("family"))
     members = keep(members)
     wanted = spark.sparkContext.broadcast(bit_filter(members, "doc_id"))
 
@@ -365,9 +366,9 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     sets = texts.mapInArrow(collect_sets, "doc_id long, hashes array<long>")
     groups = components(_linked_members(members, sets, percent), by_node=True).withColumnRenamed("node", "doc_id")
-    named = first.join(groups, "doc_id", "left").select("key", F.coalesce("component", "doc_id").alias("component_id"))
+    named = first.join(groups.hint("merge"), "doc_id", "left").select("key", F.coalesce("component", "doc_id").alias("component_id"))
     alone = described.filter("key is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return described.join(named, "key").select("doc_id", "n_shingles", "component_id").unionByName(alone)
+    return described.join(named.hint("merge"), "key").select("doc_id", "n_shingles", "component_id").unionByName(alone)
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
