@@ -18,3 +18,7 @@ def broadcast_keys(df) -> set[str]:
 def test_basket_vectors_are_not_joined_by_row(spark, sf001):
     vectors, vocabulary = baskets.basket_vectors(spark, sf001)
     assert "_row" not in broadcast_keys(baskets.token_screening(vectors, vocabulary))
+
+
+def test_token_screening_broadcasts_no_baskets(spark, sf001):
+    assert "_row" not in broadcast_keys(baskets.baskets_token_screening(spark, sf001))
