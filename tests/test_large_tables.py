@@ -22,3 +22,7 @@ def test_basket_vectors_are_not_joined_by_row(spark, sf001):
 
 def test_token_screening_broadcasts_no_baskets(spark, sf001):
     assert "_row" not in broadcast_keys(baskets.baskets_token_screening(spark, sf001))
+
+
+def test_cuisine_screening_broadcasts_no_baskets(spark, sf001):
+    assert "_row" not in broadcast_keys(baskets.cuisine_token_screening(spark, sf001))
