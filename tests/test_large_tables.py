@@ -6,6 +6,7 @@ import re
 
 from test_plans import plan_text
 
+from labelscope.operators.validation import assign_folds
 from labelscope.plans import baskets
 
 
@@ -26,3 +27,8 @@ def test_token_screening_broadcasts_no_baskets(spark, sf001):
 
 def test_cuisine_screening_broadcasts_no_baskets(spark, sf001):
     assert "_row" not in broadcast_keys(baskets.cuisine_token_screening(spark, sf001))
+
+
+def test_folds_broadcast_no_keys(spark):
+    rows = spark.range(100).withColumnRenamed("id", "key")
+    assert "key" not in broadcast_keys(assign_folds(rows, "key"))
