@@ -64,7 +64,8 @@ def out_of_fold_classes(rows: DataFrame, folds: int) -> DataFrame:
         [constants(f) for f in models], "model int, share array<double>, size array<double>"
     )
     model = F.coalesce("fold", F.lit(folds))
-    tokens = rows.select("row_id", model.alias("model"), F.explode("tokens").alias("token")).join(by_token, "token")
+    # Token occurrences and their sums are too many to broadcast, however small the stored rows are.
+    tokens = rows.select("row_id", model.alias("model"), F.explode("tokens").alias("token")).join(by_token.hint("merge"), "token")
     logs = [F.sum(F.log1p(F.coalesce(F.get(F.col("by_class")[c], F.col("model")), F.lit(0)))) for c in classes]
     sums = tokens.filter(F.get("in_training", F.col("model")) > 0).groupBy("row_id").agg(
         F.array(*logs).alias("logs"), F.count(F.lit(1)).alias("found")
@@ -74,7 +75,7 @@ def out_of_fold_classes(rows: DataFrame, folds: int) -> DataFrame:
         lambda share, i: share + F.coalesce(F.get("logs", i) - F.col("found") * F.get("size", i), F.lit(0.0)),
     )
     scored = (
-        rows.withColumn("model", model).join(F.broadcast(per_model), "model").join(sums, "row_id", "left").withColumn("score", score)
+        rows.withColumn("model", model).join(F.broadcast(per_model), "model").join(sums.hint("merge"), "row_id", "left").withColumn("score", score)
     )
     best = F.array_position(F.transform("score", lambda s: F.coalesce(s >= F.array_max("score") - TIE, F.lit(False))), F.lit(True))
     ids = F.array(*[F.lit(c) for c in classes])

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
 from test_plans import plan_text
 
+from labelscope.operators.naive_bayes import out_of_fold_classes
 from labelscope.operators.validation import assign_folds
 from labelscope.plans import baskets
 
@@ -32,3 +34,12 @@ def test_cuisine_screening_broadcasts_no_baskets(spark, sf001):
 def test_folds_broadcast_no_keys(spark):
     rows = spark.range(100).withColumnRenamed("id", "key")
     assert "key" not in broadcast_keys(assign_folds(rows, "key"))
+
+
+def test_cuisine_models_broadcast_no_rows_or_tokens(spark):
+    rows = spark.createDataFrame(
+        [(i, i % 2, i % 5, ["a", "b" if i % 2 else "c"]) for i in range(40)], "row_id long, class_id int, fold int, tokens array<string>"
+    )
+    found = out_of_fold_classes(rows, 5)
+    assert not broadcast_keys(found) & {"row_id", "token"}
+    assert found.filter(F.col("predicted_id") == F.col("class_id")).count() == 40
