@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from labelscope.functions.dates import parse_post_date
 from labelscope.functions.text import raw_csv_length
+from labelscope.operators.prefix import running_totals
 from labelscope.sources.keyed_table import write_text_file
 
 RAW_COLUMNS = [
@@ -32,26 +33,46 @@ def _string_schema(columns: list[str], corrupt: bool) -> T.StructType:
     return T.StructType(fields)
 
 
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files with a header, as text (``record``), quoted line breaks included.
+
+    Files are read in blocks, so a large one is shared between tasks. A line
+    with an odd number of quotes begins or ends a record of several lines, and
+    how many such lines come before a line tells whether it is inside one.
+    Records end with ``\\n`` or ``\\r\\n``; blank lines between them are passed over.
+    """
+    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
+        F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")).alias("at"),
+    )
+    counted = lines.withColumns({"one": F.lit(1), "turns": quotes % 2})
+    placed = running_totals(counted, "at", {"line_number": "one", "turns_before": "turns"}, by=["file"]).filter("line_number > 0")
+    inside = (F.col("turns_before") % 2 == 1) | (F.col("turns") == 1)
+    parts = placed.filter(inside).groupBy("file", F.floor(F.col("turns_before") / 2).alias("number")).agg(
+        F.array_sort(F.collect_list(F.struct("at", "line"))).alias("parts")
+    )
+    joined = parts.select(F.array_join(F.col("parts.line"), "\n").alias("record"))
+    records = placed.filter(~inside).select(F.col("line").alias("record")).unionByName(joined)
+    return records.select(F.regexp_replace("record", r"\r\z", "").alias("record")).filter("record <> ''")
+
+
 def read_raw_posts(spark: SparkSession, path: str) -> DataFrame:
     """Read the raw export with its header and quoted multi-line fields.
 
     Every column is read as text with a fixed schema (no inference). A record
     whose field count is not 15 keeps its raw text in ``_corrupt_record``.
-    Multi-line records cannot be split inside a file, so each file is one
-    task; convert once and keep the result as Parquet.
     """
-    return (
-        spark.read.schema(_string_schema(RAW_COLUMNS, corrupt=True))
-        .option("header", "true")
-        .option("multiLine", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
+    fields = F.from_csv(
+        "record",
+        _string_schema(RAW_COLUMNS, corrupt=True).simpleString(),
+        {
+            "multiLine": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+        },
     )
+    return csv_records(spark, path).select(fields.alias("fields")).select("fields.*")
 
 
 def _as_int(c: str, kind: str) -> F.Column:
@@ -104,8 +125,7 @@ def write_converted_csv(df: DataFrame, path: str) -> str:
 def convert_raw_posts(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     """Convert the raw export at ``path``; outputs go under ``out_dir``.
 
-    Writes ``parsed`` (the records as read, cutting the lineage of the
-    single-task multi-line scan), ``converted`` (headerless CSV), ``rejects``
+    Writes ``parsed`` (the records as read, which happens once), ``converted`` (headerless CSV), ``rejects``
     (records with a wrong field count, with their raw text) and
     ``reject_count.json``. Returns the accepted converted rows.
     """

@@ -10,6 +10,7 @@ from test_plans import plan_text
 from labelscope.operators.naive_bayes import out_of_fold_classes
 from labelscope.operators.validation import assign_folds
 from labelscope.plans import baskets
+from labelscope.sources import posts_csv
 
 
 def broadcast_keys(df) -> set[str]:
@@ -43,3 +44,29 @@ def test_cuisine_models_broadcast_no_rows_or_tokens(spark):
     found = out_of_fold_classes(rows, 5)
     assert not broadcast_keys(found) & {"row_id", "token"}
     assert found.filter(F.col("predicted_id") == F.col("class_id")).count() == 40
+
+
+def test_one_csv_file_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    bodies = ["plain", 'two\nlines, ""quoted""', "\n\nblank lines\r\n", 'a ""\n"" b', ""]
+    lines = [f'{i},,{i},,,,t,"{bodies[i % 5]}",x,,,,,,open' for i in range(200)]
+    lines[7] = "7,,"
+    file = tmp_path / "posts.csv"
+    file.write_bytes("\n".join([",".join(posts_csv.RAW_COLUMNS), *lines[:50], "", *lines[50:]]).encode() + b"\r\n")
+    scans = []
+
+    def noted(df, *args, **kwargs):
+        scans.append(df.rdd.getNumPartitions())
+        return posts_csv_totals(df, *args, **kwargs)
+
+    posts_csv_totals = posts_csv.running_totals
+    monkeypatch.setattr(posts_csv, "running_totals", noted)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        rows = {r.post_id: r for r in posts_csv.read_raw_posts(spark, str(file)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert scans[0] > 5
+    assert len(rows) == 200 and rows["7"]._corrupt_record == "7,,"
+    for i in set(range(200)) - {7}:
+        assert (rows[str(i)].body or "") == bodies[i % 5].replace('""', '"')
+        assert rows[str(i)].status == "open" and rows[str(i)]._corrupt_record is None
