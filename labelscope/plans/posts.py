@@ -536,7 +536,8 @@ def fit_tag_topics(kept: DataFrame, vocabulary: DataFrame, k: int = TOPICS,
     Each row is a document whose words are its distinct tags. EM topic
     weights are unnormalised expected counts, so a tag's weights over all
     topics sum to the number of rows holding it. Only the vocabulary-sized
-    topic matrix reaches the driver.
+    topic matrix reaches the driver. The fit goes over its documents several
+    times before the first iteration, so the encoded tag sets are kept until it ends.
     """
     from pyspark.ml.clustering import LDA
     from pyspark.ml.feature import CountVectorizerModel
@@ -547,9 +548,11 @@ def fit_tag_topics(kept: DataFrame, vocabulary: DataFrame, k: int = TOPICS,
         terms, inputCol="_tags", outputCol="features", binary=True
     )
     docs = kept.select(F.array_distinct(tags_of(kept)).alias("_tags")).filter(F.size("_tags") > 0)
-    corpus = encoder.transform(docs).select("features")
-    model = LDA(k=k, maxIter=iterations, optimizer="em", seed=seed).fit(corpus)
+    corpus = encoder.transform(docs).select("features").persist()
+    # Each iteration works through the steps since the last checkpoint again.
+    model = LDA(k=k, maxIter=iterations, optimizer="em", seed=seed, checkpointInterval=2).fit(corpus)
     matrix = model.topicsMatrix().toArray()
+    corpus.unpersist()
     spark = kept.sparkSession
     weights = spark.createDataFrame(
         [(i, t, float(matrix[i, t])) for i in range(matrix.shape[0]) for t in range(k)],
@@ -559,9 +562,13 @@ def fit_tag_topics(kept: DataFrame, vocabulary: DataFrame, k: int = TOPICS,
 
 
 def tag_topics_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six-topic LDA over post tag sets; each tag's weight per topic."""
-    kept = kept_posts(posts(spark, data_dir))
-    return fit_tag_topics(kept, tag_vocabulary(kept))
+    """Six-topic LDA over post tag sets; each tag's weight per topic.
+
+    The tags of the checked posts are stored once, for the vocabulary and the fit.
+    """
+    shared_dir(spark)
+    tags = kept_posts(posts(spark, data_dir)).select(*TAG_COLUMNS).checkpoint()
+    return fit_tag_topics(tags, tag_vocabulary(tags))
 
 
 def topic_scores(rows: DataFrame, weights: DataFrame, k: int = TOPICS) -> DataFrame:

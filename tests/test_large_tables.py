@@ -10,6 +10,7 @@ from test_plans import plan_text
 from labelscope.operators.naive_bayes import out_of_fold_classes
 from labelscope.operators.validation import assign_folds
 from labelscope.plans import baskets
+from labelscope.plans.posts import fit_tag_topics
 from labelscope.sources import posts_csv
 
 
@@ -70,3 +71,20 @@ def test_one_csv_file_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
     for i in set(range(200)) - {7}:
         assert (rows[str(i)].body or "") == bodies[i % 5].replace('""', '"')
         assert rows[str(i)].status == "open" and rows[str(i)]._corrupt_record is None
+
+
+def test_topic_fit_computes_its_documents_once(spark):
+    posts = spark.createDataFrame([("a", "b"), ("b", "c"), ("a", None), ("c", "a")] * 5, "tag1 string, tag2 string").selectExpr(
+        "*", *[f"CAST(NULL AS string) AS tag{i}" for i in (3, 4, 5)]
+    )
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    vocabulary = spark.createDataFrame([("a", 0), ("b", 1), ("c", 2)], "tag string, tag_id int")
+    weights = fit_tag_topics(posts.mapInArrow(counted, posts.schema), vocabulary, iterations=2)
+    assert computed.value == 20
+    assert {r.tag: round(r.n) for r in weights.groupBy("tag").agg(F.sum("weight").alias("n")).collect()} == {"a": 15, "b": 10, "c": 10}
