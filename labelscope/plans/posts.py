@@ -577,14 +577,16 @@ def topic_scores(rows: DataFrame, weights: DataFrame, k: int = TOPICS) -> DataFr
     ``rows`` needs ``_row`` and the tag columns; ``weights`` is
     ``tag, topic, weight``. Tagless rows score 0 on every topic. Returns
     ``_row`` and ``topics`` (k scores in topic order).
+
+    A tag's weights are put side by side first, so a row is grouped from as many
+    rows as it has tags, not from one for each tag and topic.
     """
-    tags = rows.select("_row", F.explode(F.array_distinct(tags_of(rows))).alias("tag"))
-    summed = tags.join(weights, "tag").groupBy("_row", "topic").agg(F.sum("weight").alias("s"))
-    per_row = summed.groupBy("_row").agg(F.map_from_entries(F.collect_list(F.struct("topic", "s"))).alias("_m"))
-    scored = rows.select("_row").join(per_row, "_row", "left")
-    return scored.select(
-        "_row",
-        F.array(*[F.coalesce(F.element_at("_m", F.lit(t)), F.lit(0.0)) for t in range(k)]).alias("topics"),
+    per_tag = weights.groupBy("tag").agg(
+        *[F.sum(F.when(F.col("topic") == t, F.col("weight"))).alias(f"_w{t}") for t in range(k)]
+    )
+    tags = rows.select("_row", F.explode_outer(F.array_distinct(tags_of(rows))).alias("tag"))
+    return tags.join(per_tag, "tag", "left").groupBy("_row").agg(
+        F.array(*[F.coalesce(F.sum(f"_w{t}"), F.lit(0.0)) for t in range(k)]).alias("topics")
     )
 
 
@@ -609,17 +611,20 @@ def posts_topic_vectors(
     """Replace tags by six fitted topic scores, giving 11-feature labelled vectors.
 
     The tag vocabulary and the tag-by-topic weights are written to
-    ``<out_dir>/vocabulary`` and ``<out_dir>/topic_weights``.
+    ``<out_dir>/vocabulary`` and ``<out_dir>/topic_weights``. The raw posts are
+    read once; vocabulary, fit and scores work on their stored features.
     """
-    kept = kept_posts(keyed_posts(spark, data_dir))
-    vocab = tag_vocabulary(kept)
+    shared_dir(spark)
+    base = base_features(kept_posts(keyed_posts(spark, data_dir))).checkpoint()
+    vocab = tag_vocabulary(base)
     out = output_dir(spark, "posts_topic_vectors", out_dir)
     write_table(vocab, f"{out}/vocabulary")
     vocab = spark.read.parquet(f"{out}/vocabulary")
-    weights = fit_tag_topics(kept, vocab)
+    weights = fit_tag_topics(base, vocab)
     write_table(weights, f"{out}/topic_weights")
     weights = spark.read.parquet(f"{out}/topic_weights")
-    return attach_topic_scores(feature_rows(kept).select("_row", *FEATURE_COLUMNS), weights)
+    closed = base.groupBy("owner_id").agg(F.sum("label").cast("int").alias("closed_count"))
+    return attach_topic_scores(base.join(closed, "owner_id").select("_row", *FEATURE_COLUMNS), weights)
 
 
 def posts_latest_upsert(

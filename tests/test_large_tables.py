@@ -10,7 +10,7 @@ from test_plans import plan_text
 from labelscope.operators.naive_bayes import out_of_fold_classes
 from labelscope.operators.validation import assign_folds
 from labelscope.plans import baskets
-from labelscope.plans.posts import fit_tag_topics
+from labelscope.plans.posts import fit_tag_topics, topic_scores
 from labelscope.sources import posts_csv
 
 
@@ -88,3 +88,13 @@ def test_topic_fit_computes_its_documents_once(spark):
     weights = fit_tag_topics(posts.mapInArrow(counted, posts.schema), vocabulary, iterations=2)
     assert computed.value == 20
     assert {r.tag: round(r.n) for r in weights.groupBy("tag").agg(F.sum("weight").alias("n")).collect()} == {"a": 15, "b": 10, "c": 10}
+
+
+def test_topic_scores_group_one_row_per_tag(spark):
+    rows = spark.createDataFrame([(1, "a", "b"), (2, "a", "a"), (3, "x", ""), (4, None, None)], "_row long, tag1 string, tag2 string").selectExpr(
+        "*", *[f"CAST(NULL AS string) AS tag{i}" for i in (3, 4, 5)]
+    )
+    weights = spark.createDataFrame([("a", 0, 1.0), ("a", 1, 2.0), ("b", 1, 4.0)], "tag string, topic int, weight double")
+    scores = topic_scores(rows, weights, k=2)
+    assert {r._row: r.topics for r in scores.collect()} == {1: [1.0, 6.0], 2: [1.0, 2.0], 3: [0.0, 0.0], 4: [0.0, 0.0]}
+    assert not re.search(r"Keys \[\d+\]: \[_row#\w+, topic#", plan_text(scores))
