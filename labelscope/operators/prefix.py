@@ -2,9 +2,10 @@
 
 A window ordered over a whole table (or over one large group) runs in one
 task. Here the rows are first dealt into ranges of (group, order key), as many
-as the session has shuffle partitions, and stored so that the ranges stay as
-they are. A window runs within each range; a group that goes on from one range
-to the next carries its total so far, which is one row per range.
+as the session has shuffle partitions or as the caller asks for, and stored so
+that the ranges stay as they are. A window runs within each range, one range to
+a task; a group that goes on from one range to the next carries its total so
+far, which is one row per range.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ def running_totals(
     by: Sequence[str] = (),
     descending: bool = False,
     inclusive: bool = False,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add, per row, totals of other rows of its group that come before it.
 
@@ -37,6 +39,9 @@ def running_totals(
     in ascending order or descending when ``descending``. Totals are 0 when
     nothing comes before.
 
+    ``ranges`` is the number of ranges, for tables whose tasks would grow too
+    large with the session's number of shuffle partitions.
+
     ``df`` is computed when this is called and stored in the checkpoint folder,
     since a range computed anew could have other bounds.
     """
@@ -44,11 +49,14 @@ def running_totals(
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
     group = F.struct(F.lit(0).alias("_"), *by)
     shared_dir(df.sparkSession)
-    ranged = df.repartitionByRange(*by, order).withColumn(_RANGE, F.spark_partition_id()).checkpoint()
+    dealt = df.repartitionByRange(ranges, *by, order) if ranges else df.repartitionByRange(*by, order)
+    ranged = dealt.withColumn(_RANGE, F.spark_partition_id()).checkpoint()
+    # By hash, several ranges could meet in one task.
+    apart = ranged.repartitionById(max(1, ranged.rdd.getNumPartitions()), _RANGE)
 
     upper = Window.currentRow if inclusive else -1
     within = Window.partitionBy(_RANGE, *by).orderBy(order).rowsBetween(Window.unboundedPreceding, upper)
-    local = ranged.select(
+    local = apart.select(
         "*", *[F.coalesce(F.sum(src).over(within), F.lit(0)).alias(f"_rt_local_{out}") for out, src in sums.items()]
     )
 

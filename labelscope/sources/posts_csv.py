@@ -36,7 +36,8 @@ def _string_schema(columns: list[str], corrupt: bool) -> T.StructType:
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of CSV files with a header, as text (``record``), quoted line breaks included.
 
-    Files are read in blocks, so a large one is shared between tasks. A line
+    Files are read in blocks, so a large one is shared between tasks, and later
+    steps have as many tasks as there are blocks. A line
     with an odd number of quotes begins or ends a record of several lines, and
     how many such lines come before a line tells whether it is inside one.
     Records end with ``\\n`` or ``\\r\\n``; blank lines between them are passed over.
@@ -47,10 +48,13 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file"),
         F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")).alias("at"),
     )
+    blocks = max(1, lines.rdd.getNumPartitions())
     counted = lines.withColumns({"one": F.lit(1), "turns": quotes % 2})
-    placed = running_totals(counted, "at", {"line_number": "one", "turns_before": "turns"}, by=["file"]).filter("line_number > 0")
+    totals = {"line_number": "one", "turns_before": "turns"}
+    placed = running_totals(counted, "at", totals, by=["file"], ranges=blocks).filter("line_number > 0")
     inside = (F.col("turns_before") % 2 == 1) | (F.col("turns") == 1)
-    parts = placed.filter(inside).groupBy("file", F.floor(F.col("turns_before") / 2).alias("number")).agg(
+    pieces = placed.filter(inside).select("file", F.floor(F.col("turns_before") / 2).alias("number"), "at", "line")
+    parts = pieces.repartition(blocks, "file", "number").groupBy("file", "number").agg(
         F.array_sort(F.collect_list(F.struct("at", "line"))).alias("parts")
     )
     joined = parts.select(F.array_join(F.col("parts.line"), "\n").alias("record"))

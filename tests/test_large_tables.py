@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from test_plans import plan_text
 
 from labelscope.operators.naive_bayes import out_of_fold_classes
+from labelscope.operators.prefix import running_totals
 from labelscope.operators.validation import assign_folds
 from labelscope.plans import baskets
 from labelscope.plans.posts import fit_tag_topics, topic_scores
@@ -73,6 +74,30 @@ def test_one_csv_file_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
         assert rows[str(i)].status == "open" and rows[str(i)]._corrupt_record is None
 
 
+def test_tasks_on_a_csv_file_do_not_grow_with_it(spark, tmp_path):
+    file = tmp_path / "posts.csv"
+    lines = [f'{i},,{i},,,,t,{"plain" if i % 2 else chr(34) + "two" + chr(10) + "lines" + chr(34)},x,,,,,,open' for i in range(1000)]
+    file.write_text("\n".join([",".join(posts_csv.RAW_COLUMNS), *lines]))
+    shuffled = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        per_task = posts_csv.read_raw_posts(spark, str(file)).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffled)
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sum(r["count"] for r in per_task) == 1000
+    assert max(r["count"] for r in per_task) < 100
+
+
+def test_running_totals_keep_ranges_in_tasks_of_their_own(spark):
+    rows = spark.range(0, 4000, 1, 4).select("id", F.lit(1).alias("one"))
+    totals = running_totals(rows, "id", {"before": "one"}, ranges=20)
+    per_task = totals.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(per_task) == 20 and max(r["count"] for r in per_task) < 400
+    assert totals.filter("before <> id").count() == 0
+
+
 def test_topic_fit_computes_its_documents_once(spark):
     posts = spark.createDataFrame([("a", "b"), ("b", "c"), ("a", None), ("c", "a")] * 5, "tag1 string, tag2 string").selectExpr(
         "*", *[f"CAST(NULL AS string) AS tag{i}" for i in (3, 4, 5)]
