@@ -57,7 +57,8 @@ def owner_counts_stream(
         )
         merge_sum(spark, table, counts, ["owner_id"], ["n_posts", "closed_count"], source="_file")
 
-    rows = kept_posts(_new_files(spark, source, schema, files_per_batch))
+    # A batch reads every column of its stream, so titles and bodies are left out here.
+    rows = kept_posts(_new_files(spark, source, schema, files_per_batch)).select("_file", "owner_id", "status")
     _run(rows.writeStream.foreachBatch(apply), checkpoint)
     return latest(spark, table)[1].select("owner_id", "n_posts", "closed_count")
 
