@@ -83,9 +83,14 @@ def _as_int(c: str, kind: str) -> F.Column:
     return F.col(c).try_cast(kind)
 
 
-def converted_rows(raw: DataFrame) -> DataFrame:
-    """Accepted raw records in converted form: title blank, body as its raw length."""
-    return raw.filter(F.col(CORRUPT).isNull()).select(
+def with_body_length(raw: DataFrame) -> DataFrame:
+    """Raw records with ``body_length``, the body's length as it stands in the export."""
+    return raw.withColumn("body_length", F.coalesce(raw_csv_length("body"), F.lit(0)))
+
+
+def converted_rows(measured: DataFrame) -> DataFrame:
+    """Accepted records of :func:`with_body_length` in converted form: title blank, body as its raw length."""
+    return measured.filter(F.col(CORRUPT).isNull()).select(
         _as_int("post_id", "bigint").alias("post_id"),
         "created_at",
         _as_int("owner_id", "bigint").alias("owner_id"),
@@ -93,7 +98,7 @@ def converted_rows(raw: DataFrame) -> DataFrame:
         _as_int("reputation", "int").alias("reputation"),
         _as_int("answer_count", "int").alias("answer_count"),
         F.lit("").alias("title"),
-        F.coalesce(raw_csv_length("body"), F.lit(0)).alias("body_length"),
+        "body_length",
         "tag1", "tag2", "tag3", "tag4", "tag5", "closed_at", "status",
     )
 
@@ -129,11 +134,11 @@ def write_converted_csv(df: DataFrame, path: str) -> str:
 def convert_raw_posts(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     """Convert the raw export at ``path``; outputs go under ``out_dir``.
 
-    Writes ``parsed`` (the records as read, which happens once), ``converted`` (headerless CSV), ``rejects``
-    (records with a wrong field count, with their raw text) and
-    ``reject_count.json``. Returns the accepted converted rows.
+    Writes ``parsed`` (the records as read, which happens once, with the length of their body), ``converted``
+    (headerless CSV), ``rejects`` (records with a wrong field count, with their raw text) and
+    ``reject_count.json``. Returns the accepted converted rows. Bodies and titles are not read again from ``parsed``.
     """
-    read_raw_posts(spark, path).write.mode("errorifexists").parquet(f"{out_dir}/parsed")
+    with_body_length(read_raw_posts(spark, path)).write.mode("errorifexists").parquet(f"{out_dir}/parsed")
     parsed = spark.read.parquet(f"{out_dir}/parsed")
     rejects = parsed.filter(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("record"))
     rejects.write.mode("errorifexists").parquet(f"{out_dir}/rejects")

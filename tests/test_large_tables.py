@@ -90,6 +90,13 @@ def test_tasks_on_a_csv_file_do_not_grow_with_it(spark, tmp_path):
     assert max(r["count"] for r in per_task) < 100
 
 
+def test_converting_posts_measures_bodies_once(spark, tmp_path):
+    (tmp_path / "posts.csv").write_text("\n".join([",".join(posts_csv.RAW_COLUMNS), '1,,7,,,,t,"two ""x""\nlines",,,,,,,open', "2,,,,,,,,,,,,,,", "3,,"]))
+    converted = posts_csv.convert_raw_posts(spark, str(tmp_path / "posts.csv"), str(tmp_path / "out"))
+    assert not re.search(r"ReadSchema: .*\bbody:", plan_text(converted))
+    assert sorted((r.post_id, r.title, r.body_length) for r in converted.collect()) == [(1, "", 16), (2, "", 0)]
+
+
 def test_running_totals_keep_ranges_in_tasks_of_their_own(spark):
     rows = spark.range(0, 4000, 1, 4).select("id", F.lit(1).alias("one"))
     totals = running_totals(rows, "id", {"before": "one"}, ranges=20)
