@@ -45,20 +45,22 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file"),
-        F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")).alias("at"),
+        F.md5(F.col("_metadata.file_path").cast("binary")).alias("file"),  # a path can be longer than a line
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
     )
     blocks = max(1, lines.rdd.getNumPartitions())
     counted = lines.withColumns({"one": F.lit(1), "turns": quotes % 2})
     totals = {"line_number": "one", "turns_before": "turns"}
-    placed = running_totals(counted, "at", totals, by=["file"], ranges=blocks).filter("line_number > 0")
+    placed = running_totals(counted, "row", totals, by=["file"], range_col="block").filter("line_number > 0")
     inside = (F.col("turns_before") % 2 == 1) | (F.col("turns") == 1)
-    pieces = placed.filter(inside).select("file", F.floor(F.col("turns_before") / 2).alias("number"), "at", "line")
-    parts = pieces.repartition(blocks, "file", "number").groupBy("file", "number").agg(
-        F.array_sort(F.collect_list(F.struct("at", "line"))).alias("parts")
+    # Two turns make a record of several lines; a line outside of them is a record by itself.
+    key = {"number": F.floor(F.col("turns_before") / 2), "single": F.when(~inside, F.col("line_number"))}
+    pieces = placed.withColumns(key).select("file", *key, "line_number", "line")
+    parts = pieces.repartition(blocks, "file", *key).groupBy("file", *key).agg(
+        F.array_sort(F.collect_list(F.struct("line_number", "line"))).alias("parts")
     )
-    joined = parts.select(F.array_join(F.col("parts.line"), "\n").alias("record"))
-    records = placed.filter(~inside).select(F.col("line").alias("record")).unionByName(joined)
+    records = parts.select(F.array_join(F.col("parts.line"), "\n").alias("record"))
     return records.select(F.regexp_replace("record", r"\r\z", "").alias("record")).filter("record <> ''")
 
 

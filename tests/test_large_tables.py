@@ -105,6 +105,39 @@ def test_running_totals_keep_ranges_in_tasks_of_their_own(spark):
     assert totals.filter("before <> id").count() == 0
 
 
+def test_running_totals_in_given_ranges_read_the_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    # Tasks hold ranges 0 to 3 of two groups, one of which has no name.
+    rows = spark.range(0, 400, 1, 4).selectExpr("id", "IF(id % 2 = 0, 'even', NULL) AS name", "id DIV 100 AS part", "NULLIF(id % 7, 0) AS n")
+    expected = {i: sum(j % 7 for j in range(i % 2, i, 2)) for i in range(400)}
+    totals = running_totals(rows.mapInArrow(counted, rows.schema), "id", {"before": "n"}, by=["name"], range_col="part")
+    assert {r.id: r.before for r in totals.collect()} == expected
+    assert computed.value == 400
+    up_to = running_totals(rows, "id", {"upto": "n"}, by=["name"], range_col="part", inclusive=True)
+    assert {r.id: r.upto for r in up_to.collect()} == {i: n + i % 7 for i, n in expected.items()}
+
+
+def test_csv_records_of_odd_files(spark, tmp_path):
+    """The files are made up: one ends within quotes, one has only a header, one repeats a record."""
+    (tmp_path / "a.csv").write_bytes(b'h\n1,"x\n\ny"\r\n\n2,"open\n3')
+    (tmp_path / "b.csv").write_bytes(b"h\n")
+    (tmp_path / "c.csv").write_bytes(b'h\n4\n4\n5,"p\r\nq","r\ns"\n4\n5,"p\r\nq","r\ns"\n')
+    (tmp_path / "d.csv").write_bytes(b"")
+    for size in ("8", "100"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            records = sorted(r.record for r in posts_csv.csv_records(spark, str(tmp_path)).collect())
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert records == ['1,"x\n\ny"', '2,"open\n3', "4", "4", "4", *['5,"p\r\nq","r\ns"'] * 2]
+
+
 def test_topic_fit_computes_its_documents_once(spark):
     posts = spark.createDataFrame([("a", "b"), ("b", "c"), ("a", None), ("c", "a")] * 5, "tag1 string, tag2 string").selectExpr(
         "*", *[f"CAST(NULL AS string) AS tag{i}" for i in (3, 4, 5)]
