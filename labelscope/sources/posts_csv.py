@@ -154,6 +154,9 @@ def convert_raw_posts(spark: SparkSession, path: str, out_dir: str) -> DataFrame
 def read_converted_posts(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     """Read the headerless converted CSV as typed rows; rejects go to ``out_dir``.
 
+    Writes ``decoded`` (every line as typed columns, which happens once, with the text of rejected lines)
+    and ``rejects`` (the text of rejected lines).
+
     Lines are read as text and decoded with a fixed 15-column schema, so each
     rejected record keeps its line text. A record is rejected when post_id or
     owner_id is empty or not an integer, when created_at or owner_created_at
@@ -190,6 +193,9 @@ def read_converted_posts(spark: SparkSession, path: str, out_dir: str) -> DataFr
         & F.col("owner_created_at").isNotNull()
         & (~F.col("_has_close") | F.col("closed_at").isNotNull())
     )
-    staged = typed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    staged.filter(~F.col("_ok")).select("line").write.mode("errorifexists").parquet(f"{out_dir}/rejects")
-    return staged.filter("_ok").select(*CONVERTED_COLUMNS)
+    rejected = F.when(~F.coalesce(ok, F.lit(False)), F.col("line")).alias("rejected")
+    typed.select(*CONVERTED_COLUMNS, rejected).write.mode("errorifexists").parquet(f"{out_dir}/decoded")
+    decoded = spark.read.parquet(f"{out_dir}/decoded")
+    rejects = decoded.filter(F.col("rejected").isNotNull()).select(F.col("rejected").alias("line"))
+    rejects.write.mode("errorifexists").parquet(f"{out_dir}/rejects")
+    return decoded.filter(F.col("rejected").isNull()).select(*CONVERTED_COLUMNS)

@@ -97,6 +97,20 @@ def test_converting_posts_measures_bodies_once(spark, tmp_path):
     assert sorted((r.post_id, r.title, r.body_length) for r in converted.collect()) == [(1, "", 16), (2, "", 0)]
 
 
+def test_converted_posts_are_decoded_once(spark, tmp_path):
+    """The lines are made up: an old date, a repeated post, a bad close date, no owner, too few fields and a blank line."""
+    good = ["1,0001-01-01,7,2012-01-02,,3,,10,a,,,,,,open", "2,01/02/2013 10:00:00,7,2012-01-02,5,,,,,,,,,2013-01-03,"]
+    bad = ["3,2013-01-02,7,2012-01-02,,,,1,,,,,,soon,open", "4,2013-01-02,,2012-01-02,,,,1,,,,,,,open", "5,", ""]
+    (tmp_path / "converted").write_text("\n".join([*good, *bad, good[1]]) + "\n")
+    posts = posts_csv.read_converted_posts(spark, str(tmp_path / "converted"), str(tmp_path / "read"))
+    plan = plan_text(posts)
+    assert "Scan parquet" in plan and "from_csv" not in plan and "Scan text" not in plan
+    got = sorted(tuple(r) for r in posts.selectExpr("post_id", "string(created_at)", "reputation", "answer_count", "title", "body_length", "tag1", "string(closed_at)", "status").collect())
+    second = (2, "2013-01-02 10:00:00", 5, 0, "", None, None, "2013-01-03 00:00:00", None)
+    assert got == [(1, "0001-01-01 00:00:00", 0, 3, "", 10, "a", None, "open"), second, second]
+    assert sorted(r.line for r in spark.read.parquet(f"{tmp_path}/read/rejects").collect()) == sorted(bad)
+
+
 def test_running_totals_keep_ranges_in_tasks_of_their_own(spark):
     rows = spark.range(0, 4000, 1, 4).select("id", F.lit(1).alias("one"))
     totals = running_totals(rows, "id", {"before": "one"}, ranges=20)
