posts_features_incremental: read each batch of raw posts once

Symptom: Applying a batch read and checked its raw posts twice, once for the owners' counts and once for the features.
Evidence: Each of three batches was scanned by two stages; 1,210,014 of the 1,811,214 rows read were raw posts, six times the table.
Fix: The batch's features, which hold a body's length and not its text, are stored in the checkpoint folder once; counts and table both start from them.
Effect: at 1 GB of input CPU 561 -> 414 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 2.57 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 2213 -> 1750 s, shuffle 1.50 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 29.50 -> 15.03 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 303 -> 303 MB; with hot keys, at 1 GB of input CPU 621 -> 497 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 2.56 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -659,15 +659,17 @@ def apply_post_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id
     label is 1 exactly for posts that count as closed), so earlier rows of
     owners seen again are updated. A batch id already applied is skipped;
     each application commits a new table version, so a stop half-way loses
-    nothing.
+    nothing. The batch's features feed both the counts and the table; they
+    are materialised once, so the raw posts are read a single time.
     """
     version, current, note = latest(spark, table)
     done = applied_batches(note)
     if batch_id in done:
         return current
+    shared_dir(spark)
     new_rows = base_features(kept_posts(batch)).select(
         "owner_id", *[c for c in FEATURE_COLUMNS if c != "closed_count"]
-    )
+    ).checkpoint()
     old_rows = None if current is None else current.drop("closed_count")
     rows = new_rows if old_rows is None else old_rows.unionByName(new_rows)
     counts = rows.groupBy("owner_id").agg(

@@ -11,6 +11,7 @@ from labelscope.operators.naive_bayes import out_of_fold_classes
 from labelscope.operators.prefix import running_totals
 from labelscope.operators.validation import assign_folds
 from labelscope.plans import baskets
+from labelscope.plans import posts as px
 from labelscope.plans.posts import fit_tag_topics, topic_scores
 from labelscope.sources import posts_csv
 
@@ -169,6 +170,33 @@ def test_topic_fit_computes_its_documents_once(spark):
     assert {r.tag: round(r.n) for r in weights.groupBy("tag").agg(F.sum("weight").alias("n")).collect()} == {"a": 15, "b": 10, "c": 10}
 
 
+def test_a_post_batch_is_read_once(spark, tmp_path):
+    """The posts are made up: some are repeated, without an owner or status, or have a date that is none."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    names = "post_id long, created_at string, owner_id long, owner_created_at string, reputation int, answer_count int, title string, body string"
+    names += ", tag1 string, tag2 string, tag3 string, tag4 string, tag5 string, closed_at string, status string"
+
+    def batch(*rows):
+        posts = [(i, day, owner, "2012-01-02", None, 1, "t", "a,b", "x", "", None, None, None, None, status) for i, day, owner, status in rows]
+        df = spark.createDataFrame(posts, names)
+        return df.mapInArrow(counted, df.schema)
+
+    day = "2012-01-03"
+    first = batch((1, day, 7, "open"), (2, day, 7, None), (2, day, 7, None), (3, day, None, "open"), (4, "n/a", 7, "closed"))
+    px.apply_post_batch(spark, f"{tmp_path}/t", first, "a")
+    px.apply_post_batch(spark, f"{tmp_path}/t", batch((5, None, 7, "open")), "none")
+    result = px.apply_post_batch(spark, f"{tmp_path}/t", batch((1, day, 7, "closed"), (6, day, 8, "open")), "b")
+    assert computed.value == 8
+    got = sorted((r.post_id, r.owner_id, r.closed_count, r.label, r.body_length, r.tag2) for r in result.collect())
+    assert got == [(1, 7, 3, 0, 5, None), (1, 7, 3, 1, 5, None), (2, 7, 3, 1, 5, None), (2, 7, 3, 1, 5, None), (6, 8, 0, 0, 5, None)]
+
+
 def test_topic_scores_group_one_row_per_tag(spark):
     rows = spark.createDataFrame([(1, "a", "b"), (2, "a", "a"), (3, "x", ""), (4, None, None)], "_row long, tag1 string, tag2 string").selectExpr(
         "*", *[f"CAST(NULL AS string) AS tag{i}" for i in (3, 4, 5)]
